@@ -29,7 +29,9 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, PAYLOAD_SCHEMA)
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, keep: list[str] | None = None, text: Column | None = None
+) -> DataFrame:
     """Decode each message's ``value`` into the six typed event fields.
 
     ``keep`` names message columns to carry next to the fields, such as the
@@ -37,14 +39,16 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     unreadable payload gives a row of nulls. ``inline`` over a one-element
     array expands the parsed struct once, so the plan holds a single
     ``from_json`` even when later filters read several of its fields.
+    ``text`` replaces the payload text, e.g. a line of a JSON-lines file.
     """
     keep = keep or []
+    text = payload_text("value") if text is None else text
     parsed = messages.select(
         *keep,
         F.inline(
             F.array(
                 F.coalesce(
-                    parse_payload(payload_text("value")),
+                    parse_payload(text),
                     F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA]),
                 )
             )

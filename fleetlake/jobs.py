@@ -13,9 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import tables as T
+from fleetlake.operators.cleaning import clean_messages
 from fleetlake.plans import fleet, messages, minutes, report, store, store_views
+from fleetlake.schema import MESSAGE_SCHEMA
 from fleetlake.session import use_utc, work_dir
-from fleetlake.sources.files import write_single_csv
+from fleetlake.sources.files import parquet_stream, write_single_csv
+from fleetlake.streaming import stateful, topics
+from fleetlake.streaming.ingest import IngestPaths, await_all, clean_stream, start_ingest, withheld_windows
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -275,3 +279,74 @@ def inspect_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
 def write_csv_report(report_df: DataFrame, path: str) -> DataFrame:
     """Write any report as one sorted CSV; sorted by its first two columns."""
     return write_single_csv(report_df, path, report_df.columns[:2])
+
+
+# Streams -----------------------------------------------------------------------
+#
+# Each stream job reads the stored topic records as a file stream, drains
+# what is there (available-now trigger) into outputs with their own
+# checkpoints below a fresh work folder, and returns the final output.
+
+
+def _message_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    use_utc(spark)
+    return parquet_stream(spark, folder, MESSAGE_SCHEMA, file_glob=f"{T.DEVICE_MESSAGES}.parquet", max_files_per_trigger=max_files)
+
+
+def _ingest(spark: SparkSession, folder: str) -> IngestPaths:
+    paths = IngestPaths.under(work_dir(spark, "ingest"))
+    await_all(start_ingest(_message_stream(spark, folder), paths, trigger=None))
+    return paths
+
+
+def ingest_telemetry_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean-event table the ingest stream writes from the topic."""
+    return spark.read.parquet(_ingest(spark, folder).events)
+
+
+def stream_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """The closed one-minute averages the ingest stream writes."""
+    return spark.read.parquet(_ingest(spark, folder).averages)
+
+
+def stream_withheld_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch windows the averages stream still holds back."""
+    return withheld_windows(messages.clean_events_batch(_read(spark, folder, T.DEVICE_MESSAGES)))
+
+
+def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running clean rows and distinct ids per (type, day), as a snapshot."""
+    root = work_dir(spark, "daily_counts")
+    counts = stateful.daily_event_counts(clean_stream(_message_stream(spark, folder)))
+    await_all([stateful.start_snapshot(counts, f"{root}/snapshot", f"{root}/checkpoint", trigger=None)])
+    return spark.read.parquet(f"{root}/snapshot")
+
+
+def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reading per device, as a snapshot kept by a stream."""
+    root = work_dir(spark, "last_seen")
+    clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
+    await_all([stateful.start_snapshot(stateful.last_seen(clean), f"{root}/snapshot", f"{root}/checkpoint", trigger=None)])
+    return spark.read.parquet(f"{root}/snapshot")
+
+
+def stream_deduplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean events with repeated sends removed, appended by a stream."""
+    root = work_dir(spark, "dedup_stream")
+    clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
+    await_all([stateful.start_first_arrivals(clean, f"{root}/events", f"{root}/checkpoint", trigger=None)])
+    return stateful.read_first_arrivals(spark, f"{root}/events")
+
+
+def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records archived by a stream into folders by broker day."""
+    root = work_dir(spark, "archive")
+    archived = topics.archive_records(_message_stream(spark, folder))
+    query = stateful.start_append(archived, f"{root}/records", f"{root}/checkpoint", trigger=None, partition_by=["broker_date"])
+    await_all([query])
+    return spark.read.parquet(f"{root}/records")
+
+
+def publish_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON payloads a replay of the store would publish, one per row."""
+    return topics.event_payloads(_read(spark, folder, T.EVENT_STORE))

@@ -5,12 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlake.functions.timeparse import parse_event_time
 from fleetlake.operators.cleaning import filter_positive_duration
 from fleetlake.schema import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
-from fleetlake.sources.files import read_parquet
+from fleetlake.sources.files import append_once, read_parquet
 
 
 def normalize_legacy_events(legacy: DataFrame) -> DataFrame:
@@ -26,33 +25,15 @@ def clean_legacy_events(legacy: DataFrame) -> DataFrame:
     return filter_positive_duration(rows.where(F.col("event_time").isNotNull()))
 
 
-def _marker(store_path: str, tag: str) -> str:
-    return f"{store_path}/_backfills/{tag}"
-
-
-def _has_marker(spark: SparkSession, store_path: str, tag: str) -> bool:
-    try:
-        spark.read.text(_marker(store_path, tag)).take(1)
-        return True
-    except AnalysisException:
-        return False
-
-
 def backfill_legacy_into_store(
     spark: SparkSession, legacy: DataFrame, store_path: str, tag: str = "legacy"
 ) -> DataFrame:
     """Append the clean older-layout rows to the store folder once.
 
-    A marker named ``tag`` is written under ``_backfills`` in the store
-    (Parquet readers skip folders starting with ``_``) after the append
-    commits; a rerun with the same tag finds it and appends nothing.
-    Returns the store as it is afterwards.
+    The append is tagged, so running the backfill again with the same tag
+    adds nothing. Returns the store as it is afterwards.
     """
-    if not _has_marker(spark, store_path, tag):
-        clean_legacy_events(legacy).select(*CLEAN_EVENT_COLUMNS).write.mode("append").parquet(store_path)
-        spark.createDataFrame([(tag,)], "tag string").coalesce(1).write.mode("overwrite").text(
-            _marker(store_path, tag)
-        )
+    append_once(clean_legacy_events(legacy).select(*CLEAN_EVENT_COLUMNS), store_path, f"backfill-{tag}")
     return read_parquet(spark, store_path, CLEAN_EVENT_SCHEMA)
 
 

@@ -18,11 +18,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.operators.cleaning import clean_messages
+from fleetlake.functions.payloads import decode_messages
+from fleetlake.operators.cleaning import clean_events, clean_messages
 from fleetlake.operators.windows import stream_watermark, tumbling_window, window_average
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
+from fleetlake.sources.files import append_once, text_stream
 
 TRIGGER = "20 seconds"
 WATERMARK_DELAY = "2 minutes"
@@ -118,3 +121,121 @@ def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths, tri
     (and so fails, for an unbounded source)."""
     start_ingest(messages, paths, trigger)
     spark.streams.awaitAnyTermination()
+
+
+def withheld_windows(clean: DataFrame, delay_minutes: int = 2) -> DataFrame:
+    """Windows of the batch averages that the stream has not written yet:
+    those ending after the watermark, the newest clean event time minus the
+    delay. With the stream's output they make up the batch averages."""
+    watermark = clean.select(F.max("event_time") - F.make_dt_interval(mins=F.lit(delay_minutes))).scalar()
+    averages = window_average(clean, tumbling_window("event_time", WINDOW_SIZE))
+    return averages.where(F.col("window.end") > watermark)
+
+
+def clean_json_lines(lines: DataFrame) -> DataFrame:
+    """Clean events of JSON-lines text (a ``value`` string per line),
+    decoded with the same fixed schema and rules as topic payloads."""
+    decoded = decode_messages(lines, text=F.col("value"))
+    return clean_events(decoded).select(*CLEAN_EVENT_COLUMNS)
+
+
+def start_json_ingest(
+    spark: SparkSession, landing: str, paths: IngestPaths, trigger: str | None = TRIGGER, max_files: int | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The ingest stream over JSON-lines files dropped into ``landing``
+    instead of a topic: each file is read once, as the checkpoints record."""
+    clean = clean_json_lines(text_stream(spark, landing, max_files))
+    events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger)
+    averages_q = start_window_sink(minute_average_stream(clean), paths.averages, paths.averages_checkpoint, trigger)
+    return events_q, averages_q
+
+
+def window_end(time_col: str = "event_time", size: str = WINDOW_SIZE) -> F.Column:
+    return F.window(time_col, size)["end"]
+
+
+def start_late_row_log(
+    clean: DataFrame,
+    path: str,
+    checkpoint: str,
+    delay_minutes: int = 2,
+    trigger: str | None = TRIGGER,
+) -> StreamingQuery:
+    """Side output of the averages stream: the clean rows it drops as late.
+
+    The averages stream drops a row when the watermark it had at the start
+    of the micro-batch (newest clean event time of earlier micro-batches
+    minus the delay) has reached the end of the row's window. This query
+    applies the same rule to the same stream: it keeps the newest event time
+    after each micro-batch in ``_state/batch=<id>`` and writes each batch's
+    late rows to ``batch=<id>``, replacing them if the batch is retried.
+    """
+
+    known: dict[int, object] = {}
+
+    def newest_before(session: SparkSession, batch_id: int):
+        if batch_id == 0:
+            return None
+        if batch_id - 1 not in known:
+            known[batch_id - 1] = session.read.parquet(f"{path}/_state/batch={batch_id - 1}").first()["newest"]
+        return known[batch_id - 1]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        newest = newest_before(session, batch_id)
+        rows = batch.persist()
+        if newest is None:
+            late = rows.where(F.lit(False))
+        else:
+            watermark = F.lit(newest) - F.make_dt_interval(mins=F.lit(delay_minutes))
+            late = rows.where(window_end() <= watermark)
+        late.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        latest = rows.select(F.max("event_time")).first()[0]
+        rows.unpersist()
+        if newest is not None and (latest is None or latest < newest):
+            latest = newest
+        known.clear()
+        known[batch_id] = latest
+        session.createDataFrame([(latest,)], "newest timestamp").coalesce(1).write.mode("overwrite").parquet(
+            f"{path}/_state/batch={batch_id}"
+        )
+
+    writer = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows logged by ``start_late_row_log``."""
+    return spark.read.parquet(path).drop("batch")
+
+
+def append_stream_to_store(clean: DataFrame, store_path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
+    """Append each micro-batch of clean events to an existing Parquet store
+    folder; a retried micro-batch is recognised by its id and not appended
+    twice."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch.select(*CLEAN_EVENT_COLUMNS), store_path, f"stream-batch-{batch_id}")
+
+    writer = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def ingest_then_report(
+    spark: SparkSession,
+    messages: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    report_path: str,
+    min_events: int = 500,
+) -> DataFrame:
+    """Append what the topic holds now to the stored history, then rebuild
+    the daily trimmed p95 report over all of it as one CSV; returns the
+    written report."""
+    from fleetlake.plans.report import daily_p95_report, write_report
+
+    await_all([append_stream_to_store(clean_stream(messages), store_path, checkpoint, trigger=None)])
+    history = spark.read.parquet(store_path)
+    return write_report(daily_p95_report(history, min_events=min_events), report_path)
