@@ -273,75 +273,96 @@ def report_exclusions(events: DataFrame, sigmas: float = 3.0, min_events: int =
     )
 
 
+def _passes(preds: str, sigmas: float) -> F.Column:
+    """A row passes every trimming round recorded in ``preds``."""
+    return F.forall(
+        preds, lambda b: F.abs(F.col("event_duration") - b["m"]) <= F.lit(sigmas) * b["s"]
+    )
+
+
 def iterative_sigma_trim(
     events: DataFrame, sigmas: float = 3.0, min_events: int = 500, p: float = 0.95
 ) -> DataFrame:
     """Trim each (type, day) group repeatedly until a round removes nothing.
 
-    Each round recomputes mean and sample deviation over the remaining rows
-    of the groups still trimming and keeps rows within ``sigmas``
-    deviations (all rows when the deviation is zero). A group stops when a
+    Each round computes mean and sample deviation over the remaining rows
+    and keeps those within ``sigmas`` deviations (all rows when the
+    deviation is zero or the durations are equal). A group stops when a
     round removes nothing, when fewer than two rows remain, or at once if it
-    holds a NaN. Only the groups still trimming are carried into the next
-    round, and each round's rows are stored to keep the lineage short.
+    holds a NaN. Only groups with ``min_events`` distinct ids are trimmed.
+
+    The remaining rows of a group are exactly the rows that pass every
+    earlier round's test, so the state carried between rounds is a small
+    per-group list of (mean, deviation) pairs; each round is one partial
+    aggregation over the rows of the groups still trimming (the state is
+    broadcast), and round k both learns whether round k-1 removed rows and
+    computes the statistics for round k. No large table is rewritten.
     """
-    rows = report_input(events).where(F.col("device_type").isNotNull()).select(*DAY_KEYS, "event_duration")
-    start = group_stats(report_input(events).where(F.col("device_type").isNotNull()), DAY_KEYS)
-    start = cut_lineage(start.where(F.col("events_per_day") >= min_events))
-    status = start.select(
-        *DAY_KEYS,
-        F.lit(0).alias("rounds"),
-        ((F.col("rows") >= 2) & ~F.col("has_nan")).alias("active"),
+    rows = report_input(events).where(F.col("device_type").isNotNull())
+    gate = group_stats(rows, DAY_KEYS).where(F.col("events_per_day") >= min_events)
+    pred_type = "array<struct<m:double,s:double>>"
+    state = cut_lineage(
+        gate.select(
+            *DAY_KEYS,
+            F.lit(None).cast(pred_type).alias("preds"),
+            F.lit(None).cast("long").alias("prev_n"),
+            F.lit(0).alias("rounds"),
+            F.lit(True).alias("active"),
+            F.lit(None).cast("long").alias("remaining"),
+        ).withColumn("preds", F.array().cast(pred_type))
     )
-    active_rows = join_small(rows, start.select(*DAY_KEYS), DAY_KEYS)
-    finished_parts: list[DataFrame] = []
-    statuses: list[DataFrame] = []
+    narrow = rows.select(*DAY_KEYS, "event_duration")
+    # The state never has more rows than the gated groups, so it is measured once.
+    fits = state.count() <= 2_000_000
+    finished: list[DataFrame] = []
     while True:
-        status = cut_lineage(status)
-        done = status.where(~F.col("active")).select(*DAY_KEYS, "rounds")
-        statuses.append(done)
-        live = status.where(F.col("active")).select(*DAY_KEYS, "rounds")
-        finished_parts.append(join_small(active_rows, done.select(*DAY_KEYS), DAY_KEYS))
+        live = state.where("active")
+        done = state.where("NOT active")
+        finished.append(done)
         if live.isEmpty():
             break
-        active_rows = join_small(active_rows, live.select(*DAY_KEYS), DAY_KEYS)
-        stats = group_stats(active_rows, DAY_KEYS, id_col=None)
-        stats_stored, fits = sized_for_broadcast(stats)
-        keep_rule = (F.col("std_duration") == 0) | (F.col("min_duration") == F.col("max_duration")) | (
-            F.abs(F.col("event_duration") - F.col("mean_duration")) <= F.lit(sigmas) * F.col("std_duration")
+        cur = join_small(narrow, live, DAY_KEYS, sized=fits).where(_passes("preds", sigmas))
+        stats = cur.groupBy(*DAY_KEYS).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("event_duration").alias("m"),
+            F.stddev_samp("event_duration").alias("s"),
+            F.min("event_duration").alias("lo"),
+            F.max("event_duration").alias("hi"),
+            F.bool_or(F.isnan("event_duration")).alias("has_nan"),
         )
-        kept = cut_lineage(
-            join_small(active_rows, stats_stored, DAY_KEYS, sized=fits).where(keep_rule).select(*DAY_KEYS, "event_duration")
-        )
-        left = kept.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("left"))
-        status = (
-            stats_stored.select(*DAY_KEYS, "rows")
-            .join(live, DAY_KEYS)
-            .join(left, DAY_KEYS, "left")
-            .select(
-                *DAY_KEYS,
-                F.coalesce("left", F.lit(0)).alias("left"),
-                "rows",
-                "rounds",
-            )
-            .select(
+        nxt = live.join(stats, DAY_KEYS, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        k = F.size("preds")
+        # Did the previous round (the last predicate) remove rows?
+        removed = (k > 0) & (F.col("n") < F.col("prev_n"))
+        rounds = F.col("rounds") + removed.cast("int")
+        first_stop = (k == 0) & ((F.col("n") < 2) | F.col("has_nan"))
+        nothing_removed = (k > 0) & ~removed
+        too_few = removed & (F.col("n") < 2)
+        flat = (F.col("s") == 0) | (F.col("lo") == F.col("hi"))
+        stop = first_stop | nothing_removed | too_few | flat
+        state = cut_lineage(
+            nxt.select(
                 *DAY_KEYS,
-                (F.col("rounds") + (F.col("left") < F.col("rows")).cast("int")).alias("rounds"),
-                ((F.col("left") < F.col("rows")) & (F.col("left") >= 2)).alias("active"),
+                F.when(stop, F.col("preds"))
+                .otherwise(F.concat("preds", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))))
+                .alias("preds"),
+                F.col("n").alias("prev_n"),
+                rounds.alias("rounds"),
+                (~stop).alias("active"),
+                F.when(stop, F.col("n")).alias("remaining"),
             )
         )
-        active_rows = kept
-    remaining = finished_parts[0]
-    for part in finished_parts[1:]:
-        remaining = remaining.unionByName(part)
-    rounds = statuses[0]
-    for part in statuses[1:]:
-        rounds = rounds.unionByName(part)
-    counts = remaining.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("remaining"))
-    pct = nearest_rank(remaining, DAY_KEYS, "event_duration", [p]).select(
+    ended = finished[0]
+    for part in finished[1:]:
+        ended = ended.unionByName(part)
+    ended = cut_lineage(ended)
+    remaining_rows = join_small(narrow, ended.select(*DAY_KEYS, "preds"), DAY_KEYS, sized=fits).where(
+        _passes("preds", sigmas)
+    )
+    pct = nearest_rank(remaining_rows, DAY_KEYS, "event_duration", [p]).select(
         *DAY_KEYS, F.col("value").alias("p95_event_duration")
     )
-    return rounds.join(counts, DAY_KEYS).join(pct, DAY_KEYS).select(
+    return ended.join(pct, DAY_KEYS, "left").select(
         "event_date", "device_type", F.col("rounds").cast("int"), "remaining", "p95_event_duration"
     )
 

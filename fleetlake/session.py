@@ -63,4 +63,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Reliable checkpoints survive the loss of the executors that wrote them.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache while checkpointing, so that the write reads the computed rows
+    # instead of computing them a second time.
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
