@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import tables as T
 from fleetlake.operators.cleaning import clean_messages
-from fleetlake.plans import fleet, messages, minutes, report, store, store_views
+from fleetlake.plans import fleet, lateness, messages, minutes, models, report, store, store_views
 from fleetlake.schema import MESSAGE_SCHEMA
 from fleetlake.session import use_utc, work_dir
 from fleetlake.sources.files import parquet_stream, write_single_csv
@@ -350,3 +350,33 @@ def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
 def publish_event_table(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON payloads a replay of the store would publish, one per row."""
     return topics.event_payloads(_read(spark, folder, T.EVENT_STORE))
+
+
+# Open-ended analyses ------------------------------------------------------------
+
+
+def late_rows_in_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that arrived after the averages stream closed their minute."""
+    return lateness.late_rows_in_store(_read(spark, folder, T.EVENT_STORE))
+
+
+def device_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices grouped into behaviour profiles, with distance to the profile."""
+    return models.device_behaviour_clusters(_read(spark, folder, T.EVENT_STORE))
+
+
+def forecast_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """The next hour of minute averages per device type."""
+    return models.forecast_minute_averages(_read(spark, folder, T.MINUTE_AVERAGES))
+
+
+def duration_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit normal durations per (type, hour) on the store and score the
+    topic's clean events against them."""
+    model = models.duration_model(_read(spark, folder, T.EVENT_STORE))
+    fresh = clean_messages(_read(spark, folder, T.DEVICE_MESSAGES), keep=["msg_partition", "msg_offset"])
+    scored = models.score_durations(fresh, model)
+    return scored.select(
+        "msg_partition", "msg_offset", "event_id", "device_id", "device_type", "event_time",
+        "event_duration", "score", "unusual",
+    )
