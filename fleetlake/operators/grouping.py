@@ -62,21 +62,29 @@ def _bucket(t: str, bucket_seconds: int) -> Column:
 
 
 def with_previous_time(
-    times: DataFrame, keys: list[str], t: str, prev: str = "prev_time", bucket_seconds: int = BUCKET_SECONDS
+    times: DataFrame,
+    keys: list[str],
+    t: str,
+    prev: str = "prev_time",
+    bucket_seconds: int = BUCKET_SECONDS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add, to rows of distinct ``(keys, t)``, the previous ``t`` of the same
     key (null for the first).
 
     Rows are ordered within (key, time bucket); the first row of a bucket
     takes the last time of the key's latest earlier bucket, from a summary
-    holding one row per (key, bucket).
+    holding one row per (key, bucket). With ``keep_bucket`` the bucket
+    column ``_b`` stays, so a following ordered scan over the same buckets
+    reuses this one's partitioning instead of shuffling again.
     """
     b = times.withColumn("_b", _bucket(t, bucket_seconds))
     local = b.withColumn(prev, F.lag(t).over(Window.partitionBy(*keys, "_b").orderBy(t)))
     summary = b.groupBy(*keys, "_b").agg(F.max(t).alias("_last"))
     summary = summary.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")))
     joined = join_small(local, summary.select(*keys, "_b", "_carry"), keys + ["_b"])
-    return joined.withColumn(prev, F.coalesce(F.col(prev), F.col("_carry"))).drop("_b", "_carry")
+    out = joined.withColumn(prev, F.coalesce(F.col(prev), F.col("_carry"))).drop("_carry")
+    return out if keep_bucket else out.drop("_b")
 
 
 def with_running_max(
@@ -91,9 +99,10 @@ def with_running_max(
     time up to ``t`` (rows are distinct per (keys, t)).
 
     Within a bucket it is a window; across buckets the maximum of all
-    earlier buckets comes from a per-(key, bucket) summary.
+    earlier buckets comes from a per-(key, bucket) summary. An existing
+    bucket column ``_b`` is reused.
     """
-    b = rows.withColumn("_b", _bucket(t, bucket_seconds))
+    b = rows if "_b" in rows.columns else rows.withColumn("_b", _bucket(t, bucket_seconds))
     w = Window.partitionBy(*keys, "_b").orderBy(t).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.withColumn(out, F.max(value).over(w))
     summary = b.groupBy(*keys, "_b").agg(F.max(value).alias("_bmax"))
