@@ -42,6 +42,12 @@ def group_stats(
     )
 
 
+def absolute_deviation(metric: str = "event_duration", sigmas: float = 3.0) -> tuple[Column, Column]:
+    """A row's distance from its group mean, and the bound it is held to
+    (``sigmas`` sample deviations)."""
+    return F.abs(F.col(metric) - F.col("mean_duration")), F.lit(sigmas) * F.col("std_duration")
+
+
 def retained(metric: str = "event_duration", sigmas: float = 3.0) -> Column:
     """Whether a row with attached group statistics survives trimming.
 
@@ -51,10 +57,8 @@ def retained(metric: str = "event_duration", sigmas: float = 3.0) -> Column:
     up rounding error would otherwise lose every row); or when the group
     holds a NaN duration, which turns trimming off for it.
     """
-    d = F.col(metric)
-    within = F.col("std_duration").isNotNull() & (
-        F.abs(d - F.col("mean_duration")) <= F.lit(sigmas) * F.col("std_duration")
-    )
+    distance, bound = absolute_deviation(metric, sigmas)
+    within = F.col("std_duration").isNotNull() & (distance <= bound)
     constant = (F.col("rows") >= 2) & (F.col("min_duration") == F.col("max_duration"))
     return F.col("has_nan") | constant | within
 
