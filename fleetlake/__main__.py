@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     ing = sub.add_parser("ingest", help="topic to clean events and minute averages")
     ing.add_argument("--servers", required=True)
     ing.add_argument("--topic", default="iot-events")
-    ing.add_argument("--root", required=True, help="folder for outputs and checkpoints")
+    ing.add_argument("--root", help="folder for outputs and checkpoints (default: the bucket named by MINIO_BUCKET)")
     ing.add_argument("--starting-offsets", default="latest")
     ing.add_argument("--trigger", default="20 seconds")
     ins = sub.add_parser("inspect", help="schema and preview of a dataset")
@@ -48,8 +48,15 @@ def main(argv: list[str] | None = None) -> None:
         from fleetlake.sources.kafka import read_topic
         from fleetlake.streaming.ingest import IngestPaths, run_ingest
 
+        root = args.root
+        if root is None:
+            from fleetlake.sources import object_store
+
+            cfg = object_store.config_from_env()
+            object_store.configure(spark, cfg)
+            root = object_store.store_uri(cfg, "")
         messages = read_topic(spark, args.servers, args.topic, args.starting_offsets)
-        run_ingest(spark, messages, IngestPaths.under(args.root), trigger=args.trigger)
+        run_ingest(spark, messages, IngestPaths.under(root.rstrip("/")), trigger=args.trigger)
     else:
         from fleetlake.plans.minutes import inspect_minute_averages
 

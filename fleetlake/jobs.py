@@ -34,7 +34,10 @@ def daily_p95_report(spark: SparkSession, folder: str, min_events: int = 500) ->
     """Flagship: write the daily trimmed p95 report as one sorted CSV with a
     header below the work folder and return the written report."""
     built = report.daily_p95_report(_read(spark, folder, T.EVENT_STORE), min_events=min_events)
-    return report.write_report(built, work_dir(spark, "daily_p95_report"))
+    written = report.write_report(built, work_dir(spark, "daily_p95_report"))
+    written.printSchema()
+    written.show(50, truncate=False)
+    return written
 
 
 def daily_p95_report_legacy(spark: SparkSession, folder: str, min_events: int = 500) -> DataFrame:

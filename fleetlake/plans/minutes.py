@@ -25,6 +25,14 @@ def minute_averages_batch(events: DataFrame) -> DataFrame:
     return window_average(events, tumbling_window("event_time", "1 minute"))
 
 
+TUMBLING_WINDOW_AVERAGES_SQL = """
+SELECT {'start': time_bucket(INTERVAL 60 MINUTE, event_time),
+        'end': time_bucket(INTERVAL 60 MINUTE, event_time) + INTERVAL 60 MINUTE} AS window,
+       device_type, avg(value) AS avg_value, count(*) AS events, count(value) AS "values"
+FROM event_store GROUP BY ALL
+"""
+
+
 def tumbling_window_averages(events: DataFrame, size_minutes: int = 60) -> DataFrame:
     """Averages per type over epoch-aligned windows of ``size_minutes``,
     with rows and non-null values per window."""
@@ -33,6 +41,16 @@ def tumbling_window_averages(events: DataFrame, size_minutes: int = 60) -> DataF
     return window_average(events, tumbling_window("event_time", f"{size_minutes} minutes"), counts=True)
 
 
+SLIDING_WINDOW_AVERAGES_SQL = """
+WITH spread AS (
+  SELECT device_type, value, time_bucket(INTERVAL 1 MINUTE, event_time) - to_minutes(k) AS s
+  FROM (SELECT *, unnest(range(10)) AS k FROM event_store))
+SELECT {'start': s, 'end': s + INTERVAL 10 MINUTE} AS window, device_type,
+       avg(value) AS avg_value, count(*) AS events
+FROM spread GROUP BY ALL
+"""
+
+
 def sliding_window_averages(events: DataFrame, length_minutes: int = 10, slide_minutes: int = 1) -> DataFrame:
     """Moving averages per type over windows of ``length_minutes`` starting
     every ``slide_minutes``, with rows per window."""
@@ -42,6 +60,15 @@ def sliding_window_averages(events: DataFrame, length_minutes: int = 10, slide_m
     return window_average(events, w, counts=True).drop("values")
 
 
+MINUTE_SERIES_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT device_type, "window"."start" AS st FROM minute_averages WHERE device_type IS NOT NULL),
+l AS (SELECT device_type, st, lag(st) OVER (PARTITION BY device_type ORDER BY st) AS prev FROM s)
+SELECT device_type, prev + INTERVAL 1 MINUTE AS gap_start, st AS gap_end,
+       CAST(floor(epoch(st - (prev + INTERVAL 1 MINUTE)) / 60) AS BIGINT) AS missing_minutes
+FROM l WHERE prev IS NOT NULL AND st > prev + INTERVAL 1 MINUTE
+"""
+
+
 def minute_series_gaps(averages: DataFrame) -> DataFrame:
     """Missing minutes in each type's stored series: one row per pair of
     consecutive window starts more than a minute apart."""

@@ -45,7 +45,7 @@ WITH rows AS (
   FROM event_store WHERE event_duration > 0 AND device_type IS NOT NULL),
 stats AS (
   SELECT device_type, event_date, avg(d) AS m, stddev_samp(d) AS s, count(*) AS n,
-         min(d) AS lo, max(d) AS hi, bool_or(isnan(d)) AS has_nan,
+         min(d) AS lo, max(d) AS hi, bool_or(CAST(d AS VARCHAR) ILIKE '%nan%') AS has_nan,
          count(DISTINCT event_id) AS events_per_day
   FROM rows GROUP BY ALL HAVING count(DISTINCT event_id) >= 500),
 kept AS (
@@ -83,6 +83,50 @@ def daily_duration_stats(events: DataFrame) -> DataFrame:
     return stats.select(*DAY_KEYS, "mean_duration", "std_duration", "events_per_day", "rows")
 
 
+_STATS_CTE = """
+WITH rows AS (
+  SELECT event_id, device_id, device_type, CAST(event_time AS DATE) AS event_date, event_duration
+  FROM event_store WHERE event_duration > 0),
+stats AS (
+  SELECT device_type, event_date, avg(event_duration) AS m, stddev_samp(event_duration) AS s, count(*) AS n,
+         min(event_duration) AS lo, max(event_duration) AS hi, bool_or(CAST(event_duration AS VARCHAR) ILIKE '%nan%') AS has_nan,
+         count(DISTINCT event_id) AS events_per_day
+  FROM rows GROUP BY ALL)
+"""
+
+_RETAINED = "(st.has_nan OR (st.n >= 2 AND st.lo = st.hi) OR (st.s IS NOT NULL AND abs(r.event_duration - st.m) <= 3 * st.s))"
+
+SIGMA_TRIMMED_EVENTS_SQL = _STATS_CTE + f"""
+SELECT r.event_id, r.device_type, r.event_date, r.event_duration, st.m AS mean_duration, st.s AS std_duration
+FROM rows r JOIN stats st USING (device_type, event_date)
+WHERE {_RETAINED}
+"""
+
+SIGMA_OUTLIER_EVENTS_SQL = _STATS_CTE + f"""
+SELECT r.event_id, r.device_id, r.device_type, r.event_date, r.event_duration,
+       CASE WHEN st.s <> 0 THEN (r.event_duration - st.m) / st.s END AS z_score
+FROM rows r JOIN stats st USING (device_type, event_date)
+WHERE st.s IS NOT NULL AND NOT {_RETAINED}
+"""
+
+DURATION_ZSCORES_SQL = _STATS_CTE + """
+SELECT r.event_id, r.device_type, r.event_date, r.event_duration,
+       CASE WHEN st.s <> 0 THEN (r.event_duration - st.m) / st.s END AS z_score
+FROM rows r JOIN stats st ON r.device_type IS NOT DISTINCT FROM st.device_type AND r.event_date = st.event_date
+"""
+
+REPORT_EXCLUSIONS_SQL = _STATS_CTE + f"""
+, reported AS (
+  SELECT DISTINCT r.device_type, r.event_date FROM rows r JOIN stats st USING (device_type, event_date)
+  WHERE st.events_per_day >= 500 AND {_RETAINED})
+SELECT st.device_type, st.event_date, st.events_per_day,
+       CASE WHEN st.device_type IS NULL THEN 'null_type'
+            WHEN st.events_per_day < 500 THEN 'below_volume' ELSE 'nothing_retained' END AS reason
+FROM stats st
+WHERE NOT EXISTS (SELECT 1 FROM reported p WHERE p.device_type = st.device_type AND p.event_date = st.event_date)
+"""
+
+
 def _trimmed(
     rows: DataFrame,
     keys: list[str],

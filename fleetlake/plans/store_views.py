@@ -94,7 +94,7 @@ def device_type_daily_mix(events: DataFrame) -> DataFrame:
 
 VALUE_HISTOGRAM_SQL = """
 SELECT device_type, floor(value / 5.0) * 5.0 AS bin_start, count(*) AS events
-FROM event_store WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+FROM event_store WHERE value IS NOT NULL AND NOT CAST(value AS VARCHAR) ILIKE '%nan%' GROUP BY ALL
 """
 
 
@@ -160,6 +160,17 @@ def store_freshness(events: DataFrame) -> DataFrame:
     )
 
 
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT CAST(event_time AS DATE) AS event_date, '{c}' AS column_name, count(*) AS rows,
+           count(*) - count({c}) AS nulls, {nans} AS nans FROM event_store GROUP BY 1"""
+    for c, nans in [
+        ("event_id", "0"), ("device_id", "0"), ("device_type", "0"), ("event_timestamp", "0"),
+        ("event_duration", "count_if(CAST(event_duration AS VARCHAR) ILIKE '%nan%')"), ("value", "count_if(CAST(value AS VARCHAR) ILIKE '%nan%')"),
+        ("event_time", "0"),
+    ]
+)
+
+
 def column_null_profile(events: DataFrame) -> DataFrame:
     """Per UTC day and column of the store: rows, nulls, and NaNs (doubles
     only, 0 for other types)."""
@@ -189,6 +200,16 @@ def column_null_profile(events: DataFrame) -> DataFrame:
     )
 
 
+DEVICE_TYPE_VARIANTS_SQL = """
+WITH sp AS (
+  SELECT device_type AS spelling, count(*) AS rows,
+         lower(regexp_replace(device_type, '^[ \t]+|[ \t]+$', '', 'g')) AS canonical
+  FROM event_store WHERE device_type IS NOT NULL GROUP BY device_type)
+SELECT canonical, spelling, rows FROM sp
+WHERE canonical IN (SELECT canonical FROM sp GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+
 def device_type_variants(events: DataFrame) -> DataFrame:
     """Type spellings that differ only by case or surrounding spaces and
     tabs: one row per (canonical form, spelling) of canonical forms that

@@ -69,3 +69,47 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stored = cached.checkpoint(eager=True)
     cached.unpersist()
     return stored
+
+
+# Target bytes per shuffle partition and per file split when sizing a job.
+SHUFFLE_PARTITION_BYTES = 200 * 1024 * 1024
+SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for a batch job reading about ``input_bytes`` on a
+    cluster with ``cores`` executor cores.
+
+    Shuffle width follows the data (about 200 MB per partition, at least two
+    waves of tasks), adaptive execution coalesces small partitions and
+    splits skewed join partitions, and file splits stay near 256 MB so that
+    scan tasks fit executor memory. Streaming jobs fix their shuffle width
+    in the checkpoint at first start, so set it before then.
+    """
+    partitions = max(2 * cores, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES // 2),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+# Streaming state (seen ids, running counts) can outgrow executor memory;
+# RocksDB keeps it on local disk with the checkpoint as the durable copy.
+STREAMING_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Set each of ``settings`` on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return spark

@@ -7,11 +7,22 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.plans import messages, minutes, report, store_views
+from fleetlake.plans import fleet, messages, minutes, report, store_views
 from fleetlake.tables import read_table
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
+    ("sigma_trimmed_events", report.SIGMA_TRIMMED_EVENTS_SQL, report.sigma_trimmed_events, "event_store"),
+    ("sigma_outlier_events", report.SIGMA_OUTLIER_EVENTS_SQL, report.sigma_outlier_events, "event_store"),
+    ("duration_zscores", report.DURATION_ZSCORES_SQL, report.duration_zscores, "event_store"),
+    ("report_exclusions", report.REPORT_EXCLUSIONS_SQL, report.report_exclusions, "event_store"),
+    ("column_null_profile", store_views.COLUMN_NULL_PROFILE_SQL, store_views.column_null_profile, "event_store"),
+    ("device_type_variants", store_views.DEVICE_TYPE_VARIANTS_SQL, store_views.device_type_variants, "event_store"),
+    ("tumbling_window_averages", minutes.TUMBLING_WINDOW_AVERAGES_SQL, minutes.tumbling_window_averages, "event_store"),
+    ("sliding_window_averages", minutes.SLIDING_WINDOW_AVERAGES_SQL, minutes.sliding_window_averages, "event_store"),
+    ("minute_series_gaps", minutes.MINUTE_SERIES_GAPS_SQL, minutes.minute_series_gaps, "minute_averages"),
+    ("device_silence_gaps", fleet.DEVICE_SILENCE_GAPS_SQL, fleet.device_silence_gaps, "event_store"),
+    ("device_online_sessions", fleet.DEVICE_ONLINE_SESSIONS_SQL, fleet.device_online_sessions, "event_store"),
     ("daily_duration_stats", report.DAILY_DURATION_STATS_SQL, report.daily_duration_stats, "event_store"),
     ("daily_value_summary", store_views.DAILY_VALUE_SUMMARY_SQL, store_views.daily_value_summary, "event_store"),
     ("device_daily_activity", store_views.DEVICE_DAILY_ACTIVITY_SQL, store_views.device_daily_activity, "event_store"),
