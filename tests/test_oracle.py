@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlake.plans import fleet, messages, minutes, report, store_views
 from fleetlake.tables import read_table

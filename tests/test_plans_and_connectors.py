@@ -6,7 +6,7 @@ import pytest
 
 from fleetlake.plans import messages, report
 from fleetlake.sources import kafka, object_store
-from fleetlake.streaming.ingest import IngestPaths, clean_stream, minute_average_stream
+from fleetlake.streaming.ingest import IngestPaths
 from fleetlake.tables import read_table
 
 
@@ -36,8 +36,6 @@ def test_report_counts_and_values(spark, data_root):
 
 
 def test_stream_windows_are_the_closed_batch_windows(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
     from fleetlake.schema import MESSAGE_SCHEMA
     from fleetlake.sources.files import parquet_stream
     from fleetlake.streaming.ingest import await_all, start_ingest, withheld_windows

@@ -113,3 +113,23 @@ def test_silence_gaps_match_brute_force(spark):
             if b - a > dt.timedelta(minutes=30):
                 want.append((d, a, b, (b - a).total_seconds()))
     assert got == sorted(want)
+
+
+def test_nearest_rank_recovers_from_a_wrong_bracket(spark, monkeypatch):
+    from fleetlake.operators import ranking
+
+    real = ranking._brackets
+
+    def misplaced(df, keys, metric, probs, accuracy):
+        # Brackets pinned to the top value, which hold the target rank only for p = 1.
+        b = real(df, keys, metric, probs, accuracy)
+        top = df.groupBy(*keys).agg(F.max(metric).alias("_top"))
+        return b.join(top, keys).withColumn(
+            "brackets", F.transform("brackets", lambda x: x.withField("lo", F.col("_top")).withField("hi", F.col("_top")))
+        ).drop("_top")
+
+    monkeypatch.setattr(ranking, "_brackets", misplaced)
+    rows = [("g", float(v)) for v in range(1, 101)] + [("h", 5.0)] * 7
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.p): r.value for r in ranking.nearest_rank(df, ["g"], "v", [0.5, 0.95, 1.0]).collect()}
+    assert got == {("g", 0.5): 50.0, ("g", 0.95): 95.0, ("g", 1.0): 100.0, ("h", 0.5): 5.0, ("h", 0.95): 5.0, ("h", 1.0): 5.0}

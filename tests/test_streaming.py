@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
-from pyspark.sql import functions as F
 
 from fleetlake.schema import CLEAN_EVENT_SCHEMA, MESSAGE_SCHEMA
 from fleetlake.sources.files import parquet_stream
