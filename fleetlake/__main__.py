@@ -31,6 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--root", help="folder for outputs and checkpoints (default: the bucket named by MINIO_BUCKET)")
     ing.add_argument("--starting-offsets", default="latest")
     ing.add_argument("--trigger", default="20 seconds")
+    ing.add_argument("--max-offsets", type=int, default=None, help="bound on messages per micro-batch")
+    ing.add_argument("--min-partitions", type=int, default=None, help="split topic partitions over this many tasks")
+    ing.add_argument("--by-date", action="store_true", help="partition clean events by UTC event date")
     ins = sub.add_parser("inspect", help="schema and preview of a dataset")
     ins.add_argument("--path", required=True)
     ins.add_argument("--rows", type=int, default=20)
@@ -55,8 +58,10 @@ def main(argv: list[str] | None = None) -> None:
             cfg = object_store.config_from_env()
             object_store.configure(spark, cfg)
             root = object_store.store_uri(cfg, "")
-        messages = read_topic(spark, args.servers, args.topic, args.starting_offsets)
-        run_ingest(spark, messages, IngestPaths.under(root.rstrip("/")), trigger=args.trigger)
+        messages = read_topic(
+            spark, args.servers, args.topic, args.starting_offsets, args.max_offsets, args.min_partitions
+        )
+        run_ingest(spark, messages, IngestPaths.under(root.rstrip("/")), trigger=args.trigger, by_date=args.by_date)
     else:
         from fleetlake.plans.minutes import inspect_minute_averages
 

@@ -46,6 +46,12 @@ def daily_p95_report_legacy(spark: SparkSession, folder: str, min_events: int =
     return report.write_report(built, work_dir(spark, "daily_p95_report_legacy"))
 
 
+def daily_p95_report_canonical_types(spark: SparkSession, folder: str, min_events: int = 500) -> DataFrame:
+    """The daily report with type spellings folded, written as one sorted CSV."""
+    built = report.daily_p95_report_canonical_types(_read(spark, folder, T.EVENT_STORE), min_events=min_events)
+    return report.write_report(built, work_dir(spark, "daily_p95_report_canonical_types"))
+
+
 def daily_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     return report.daily_duration_stats(_read(spark, folder, T.EVENT_STORE))
 

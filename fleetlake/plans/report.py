@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.text import canonical_type
 from fleetlake.operators.cleaning import ensure_event_time, filter_positive_duration
 from fleetlake.operators.joins import join_small, sized_for_broadcast
 from fleetlake.operators.ranking import DEFAULT_ACCURACY, nearest_rank
@@ -189,6 +190,16 @@ def daily_p95_report(
     return _day_report(report_input(events), p=p, sigmas=sigmas, min_events=min_events, accuracy=accuracy)
 
 
+def daily_p95_report_canonical_types(
+    events: DataFrame, p: float = 0.95, sigmas: float = 3.0, min_events: int = 500
+) -> DataFrame:
+    """The daily report after folding type spellings that differ only by
+    case or surrounding white space into one type, so that a type's day is
+    not split into small groups that miss the volume gate."""
+    folded = events.withColumn("device_type", canonical_type())
+    return daily_p95_report(folded, p=p, sigmas=sigmas, min_events=min_events)
+
+
 def exact_daily_p95(events: DataFrame, p: float = 0.95, sigmas: float = 3.0, min_events: int = 500) -> DataFrame:
     """The daily report with the exact nearest-rank percentile."""
     return _day_report(report_input(events), p=p, sigmas=sigmas, min_events=min_events, exact=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from fleetlake.functions.text import canonical_type
 from fleetlake.functions.timeparse import seconds_between
 from fleetlake.operators.grouping import share_within, top_k
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
@@ -218,7 +219,7 @@ def device_type_variants(events: DataFrame) -> DataFrame:
         events.where(F.col("device_type").isNotNull())
         .groupBy(F.col("device_type").alias("spelling"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("canonical", F.lower(F.regexp_replace("spelling", r"^[ \t]+|[ \t]+$", "")))
+        .withColumn("canonical", canonical_type("spelling"))
     )
     several = spellings.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return spellings.join(several, "canonical").select("canonical", "spelling", "rows")

@@ -32,18 +32,35 @@ def _missing(err: Exception) -> bool:
     return "Failed to find data source: kafka" in text or "DATA_SOURCE_NOT_FOUND" in text
 
 
-def source_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict[str, str]:
+def source_options(
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
     """Options of a topic subscription. ``starting_offsets`` is ``latest``
     for a fresh query (``earliest`` replays retained messages) or a JSON map
     of offsets per partition, such as ``topic_start_offsets`` produces. A
     query that resumes from its checkpoint ignores it and continues from the
-    offsets it committed."""
-    return {
+    offsets it committed.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so catching up after
+    an outage runs as many sized batches instead of one huge one;
+    ``min_partitions`` splits busy topic partitions over more tasks, so a
+    partition carrying a hot device is read in parallel.
+    """
+    opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -58,9 +75,17 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+def read_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Subscribe to ``topic`` as a stream of messages."""
-    reader = spark.readStream.format("kafka").options(**source_options(servers, topic, starting_offsets))
+    opts = source_options(servers, topic, starting_offsets, max_offsets_per_trigger, min_partitions)
+    reader = spark.readStream.format("kafka").options(**opts)
     try:
         return as_messages(reader.load())
     except Exception as err:

@@ -67,14 +67,24 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def start_clean_sink(clean: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
-    """Append every clean event to Parquet at ``path``."""
+def start_clean_sink(
+    clean: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER, by_date: bool = False
+) -> StreamingQuery:
+    """Append every clean event to Parquet at ``path``.
+
+    With ``by_date`` the files go to folders by ``event_date`` (the UTC day
+    of the event time), so a report over some days reads only theirs.
+    """
+    if by_date:
+        clean = clean.withColumn("event_date", F.to_date("event_time"))
     writer = (
         clean.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
+    if by_date:
+        writer = writer.partitionBy("event_date")
     return _trigger(writer, trigger).start()
 
 
@@ -94,15 +104,17 @@ def start_ingest(
     paths: IngestPaths,
     trigger: str | None = TRIGGER,
     delay: str = WATERMARK_DELAY,
+    by_date: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both ingest queries on one message stream.
 
     ``trigger`` is a processing-time interval, or None to drain what is
     available now and stop (for finite input and catch-up runs). Each query
     reads the source on its own and resumes from its own checkpoint.
+    ``by_date`` partitions the clean events by UTC event date.
     """
     clean = clean_stream(messages)
-    events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger)
+    events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger, by_date)
     averages_q = start_window_sink(minute_average_stream(clean, delay), paths.averages, paths.averages_checkpoint, trigger)
     return events_q, averages_q
 
@@ -116,10 +128,12 @@ def await_all(queries: tuple[StreamingQuery, ...] | list[StreamingQuery], timeou
             raise err
 
 
-def run_ingest(spark: SparkSession, messages: DataFrame, paths: IngestPaths, trigger: str = TRIGGER) -> None:
+def run_ingest(
+    spark: SparkSession, messages: DataFrame, paths: IngestPaths, trigger: str = TRIGGER, by_date: bool = False
+) -> None:
     """Long-running ingest: start both queries and block until either ends
     (and so fails, for an unbounded source)."""
-    start_ingest(messages, paths, trigger)
+    start_ingest(messages, paths, trigger, by_date=by_date)
     spark.streams.awaitAnyTermination()
 
 

@@ -86,3 +86,30 @@ def test_missing_s3a_connector_is_named(spark):
     df = spark.range(1)
     with pytest.raises(object_store.MissingConnectorError, match="hadoop-aws"):
         object_store.copy_through_store(spark, df, "s3a://bucket/x")
+
+
+def test_kafka_batch_bounds():
+    opts = kafka.source_options("b:9092", "t", "earliest", max_offsets_per_trigger=100000, min_partitions=64)
+    assert opts["maxOffsetsPerTrigger"] == "100000" and opts["minPartitions"] == "64"
+
+
+def test_clean_sink_by_date_prunes(spark, sf001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from fleetlake.plans.report import daily_p95_report_for_dates
+    from fleetlake.schema import MESSAGE_SCHEMA
+    from fleetlake.sources.files import parquet_stream
+    from fleetlake.streaming.ingest import await_all, start_ingest
+
+    paths = IngestPaths.under(scratch)
+    stream = parquet_stream(spark, sf001, MESSAGE_SCHEMA, file_glob="device_messages.parquet")
+    await_all(start_ingest(stream, paths, trigger=None, by_date=True))
+    assert any(d.startswith("event_date=") for d in os.listdir(paths.events))
+    stored = spark.read.parquet(paths.events)
+    assert stored.count() == messages.clean_events_batch(read_table(spark, sf001, "device_messages")).count()
+    one_week = daily_p95_report_for_dates(stored, "2026-03-02", "2026-03-08", min_events=1)
+    plan = _plan(one_week)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert one_week.where(~F.col("event_date").between("2026-03-02", "2026-03-08")).count() == 0

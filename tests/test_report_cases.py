@@ -107,3 +107,13 @@ def test_iterative_trim_matches_loop(spark):
     assert [(r.rounds, r.remaining, r.p95_event_duration) for r in out] == [
         (rounds, len(xs), float(xs[math.ceil(0.95 * len(xs)) - 1]))
     ]
+
+
+def test_canonical_types_join_spellings(spark):
+    half = R[:250]
+    df = _events(spark, half, [f"a{i}" for i in range(250)], device_type="Hygro ").unionByName(
+        _events(spark, R[250:], [f"b{i}" for i in range(250)], device_type="\thygro")
+    )
+    assert report.daily_p95_report(df, min_events=500).count() == 0
+    out = report.daily_p95_report_canonical_types(df, min_events=500).collect()
+    assert [(r.device_type, r.events_per_day) for r in out] == [("hygro", 500)]
