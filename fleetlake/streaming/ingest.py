@@ -174,42 +174,52 @@ def start_late_row_log(
     checkpoint: str,
     delay_minutes: int = 2,
     trigger: str | None = TRIGGER,
+    lag_batches: int = 2,
 ) -> StreamingQuery:
     """Side output of the averages stream: the clean rows it drops as late.
 
-    The averages stream drops a row when the watermark it had at the start
-    of the micro-batch (newest clean event time of earlier micro-batches
-    minus the delay) has reached the end of the row's window. This query
-    applies the same rule to the same stream: it keeps the newest event time
-    after each micro-batch in ``_state/batch=<id>`` and writes each batch's
-    late rows to ``batch=<id>``, replacing them if the batch is retried.
+    The averages stream drops a row when the watermark it uses for late
+    rows has reached the end of the row's window. That watermark is the one
+    of the previous micro-batch: while data batches run back to back it is
+    the newest event time up to two batches back, minus the delay
+    (``lag_batches=2``); when every data batch is followed by an idle batch
+    that only advances the watermark, it is the newest time up to the
+    previous data batch (``lag_batches=1``).
+
+    This query applies that rule to the same micro-batches (same source and
+    trigger): it keeps the newest event time after each batch in
+    ``_state/batch=<id>`` and writes each batch's late rows to
+    ``batch=<id>``, replacing them if the batch is retried.
     """
-
+    if lag_batches not in (1, 2):
+        raise ValueError("lag_batches must be 1 or 2")
     known: dict[int, object] = {}
 
-    def newest_before(session: SparkSession, batch_id: int):
-        if batch_id == 0:
+    def newest_through(session: SparkSession, batch_id: int):
+        if batch_id < 0:
             return None
-        if batch_id - 1 not in known:
-            known[batch_id - 1] = session.read.parquet(f"{path}/_state/batch={batch_id - 1}").first()["newest"]
-        return known[batch_id - 1]
+        if batch_id not in known:
+            known[batch_id] = session.read.parquet(f"{path}/_state/batch={batch_id}").first()["newest"]
+        return known[batch_id]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        newest = newest_before(session, batch_id)
         rows = batch.persist()
-        if newest is None:
+        judged_by = newest_through(session, batch_id - lag_batches)
+        if judged_by is None:
             late = rows.where(F.lit(False))
         else:
-            watermark = F.lit(newest) - F.make_dt_interval(mins=F.lit(delay_minutes))
+            watermark = F.lit(judged_by) - F.make_dt_interval(mins=F.lit(delay_minutes))
             late = rows.where(window_end() <= watermark)
         late.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         latest = rows.select(F.max("event_time")).first()[0]
         rows.unpersist()
-        if newest is not None and (latest is None or latest < newest):
-            latest = newest
-        known.clear()
+        before = newest_through(session, batch_id - 1)
+        if before is not None and (latest is None or latest < before):
+            latest = before
         known[batch_id] = latest
+        for old in [k for k in known if k < batch_id - 2]:
+            del known[old]
         session.createDataFrame([(latest,)], "newest timestamp").coalesce(1).write.mode("overwrite").parquet(
             f"{path}/_state/batch={batch_id}"
         )

@@ -50,7 +50,7 @@ def test_late_data_timeline(spark, scratch):
         spark.createDataFrame(_clean_rows(run), CLEAN_EVENT_SCHEMA).coalesce(1).write.parquet(f"{landing}/run{i}")
         stream = spark.readStream.schema(CLEAN_EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
         ingest.await_all([start_window_sink(minute_average_stream(stream), out, cp, trigger=None)])
-        ingest.await_all([start_late_row_log(stream, late_out, late_cp, trigger=None)])
+        ingest.await_all([start_late_row_log(stream, late_out, late_cp, trigger=None, lag_batches=1)])
         rows = {
             (r.window.start.strftime("%H:%M:%S"), r.device_type, r.avg_value)
             for r in spark.read.parquet(out).collect()
