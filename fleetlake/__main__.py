@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--max-offsets", type=int, default=None, help="bound on messages per micro-batch")
     ing.add_argument("--min-partitions", type=int, default=None, help="split topic partitions over this many tasks")
     ing.add_argument("--by-date", action="store_true", help="partition clean events by UTC event date")
+    ing.add_argument("--state-partitions", type=int, default=None, help="width of the window state at first start")
     ins = sub.add_parser("inspect", help="schema and preview of a dataset")
     ins.add_argument("--path", required=True)
     ins.add_argument("--rows", type=int, default=20)
@@ -61,7 +62,14 @@ def main(argv: list[str] | None = None) -> None:
         messages = read_topic(
             spark, args.servers, args.topic, args.starting_offsets, args.max_offsets, args.min_partitions
         )
-        run_ingest(spark, messages, IngestPaths.under(root.rstrip("/")), trigger=args.trigger, by_date=args.by_date)
+        run_ingest(
+            spark,
+            messages,
+            IngestPaths.under(root.rstrip("/")),
+            trigger=args.trigger,
+            by_date=args.by_date,
+            state_partitions=args.state_partitions,
+        )
     else:
         from fleetlake.plans.minutes import inspect_minute_averages
 

@@ -302,9 +302,14 @@ def _message_stream(spark: SparkSession, folder: str, max_files: int | None = No
     return parquet_stream(spark, folder, MESSAGE_SCHEMA, file_glob=f"{T.DEVICE_MESSAGES}.parquet", max_files_per_trigger=max_files)
 
 
+def _state_width(spark: SparkSession) -> int:
+    """State partitions for a stream started by a job: one per core."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _ingest(spark: SparkSession, folder: str) -> IngestPaths:
     paths = IngestPaths.under(work_dir(spark, "ingest"))
-    await_all(start_ingest(_message_stream(spark, folder), paths, trigger=None))
+    await_all(start_ingest(_message_stream(spark, folder), paths, trigger=None, state_partitions=_state_width(spark)))
     return paths
 
 
@@ -327,7 +332,7 @@ def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running clean rows and distinct ids per (type, day), as a snapshot."""
     root = work_dir(spark, "daily_counts")
     counts = stateful.daily_event_counts(clean_stream(_message_stream(spark, folder)))
-    await_all([stateful.start_snapshot(counts, f"{root}/snapshot", f"{root}/checkpoint", trigger=None)])
+    await_all([stateful.start_snapshot(counts, f"{root}/snapshot", f"{root}/checkpoint", None, _state_width(spark))])
     return spark.read.parquet(f"{root}/snapshot")
 
 
@@ -335,7 +340,8 @@ def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reading per device, as a snapshot kept by a stream."""
     root = work_dir(spark, "last_seen")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    await_all([stateful.start_snapshot(stateful.last_seen(clean), f"{root}/snapshot", f"{root}/checkpoint", trigger=None)])
+    query = stateful.start_snapshot(stateful.last_seen(clean), f"{root}/snapshot", f"{root}/checkpoint", None, _state_width(spark))
+    await_all([query])
     return spark.read.parquet(f"{root}/snapshot")
 
 
@@ -343,7 +349,7 @@ def stream_deduplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events with repeated sends removed, appended by a stream."""
     root = work_dir(spark, "dedup_stream")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    await_all([stateful.start_first_arrivals(clean, f"{root}/events", f"{root}/checkpoint", trigger=None)])
+    await_all([stateful.start_first_arrivals(clean, f"{root}/events", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_first_arrivals(spark, f"{root}/events")
 
 

@@ -12,6 +12,7 @@ storage, never a machine-local path.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,3 +114,24 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSessio
     for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions while starting a stream.
+
+    A streaming query takes the width of its state (one state store per
+    shuffle partition) from the session when it first starts, and its
+    checkpoint keeps that width for life; the session's previous setting is
+    restored afterwards. ``None`` leaves the session's setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

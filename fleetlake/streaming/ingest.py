@@ -25,6 +25,7 @@ from fleetlake.functions.payloads import decode_messages
 from fleetlake.operators.cleaning import clean_events, clean_messages
 from fleetlake.operators.windows import stream_watermark, tumbling_window, window_average
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
+from fleetlake.session import shuffle_partitions
 from fleetlake.sources.files import append_once, text_stream
 
 TRIGGER = "20 seconds"
@@ -88,15 +89,26 @@ def start_clean_sink(
     return _trigger(writer, trigger).start()
 
 
-def start_window_sink(averages: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
-    """Append each closed window's rows, keeping the ``window`` struct."""
+def start_window_sink(
+    averages: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = TRIGGER,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append each closed window's rows, keeping the ``window`` struct.
+
+    ``state_partitions`` sets the width of the window state at first start
+    (the checkpoint keeps it afterwards).
+    """
     writer = (
         averages.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger).start()
+    with shuffle_partitions(averages.sparkSession, state_partitions):
+        return _trigger(writer, trigger).start()
 
 
 def start_ingest(
@@ -105,6 +117,7 @@ def start_ingest(
     trigger: str | None = TRIGGER,
     delay: str = WATERMARK_DELAY,
     by_date: bool = False,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both ingest queries on one message stream.
 
@@ -115,7 +128,9 @@ def start_ingest(
     """
     clean = clean_stream(messages)
     events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger, by_date)
-    averages_q = start_window_sink(minute_average_stream(clean, delay), paths.averages, paths.averages_checkpoint, trigger)
+    averages_q = start_window_sink(
+        minute_average_stream(clean, delay), paths.averages, paths.averages_checkpoint, trigger, state_partitions
+    )
     return events_q, averages_q
 
 
@@ -129,11 +144,16 @@ def await_all(queries: tuple[StreamingQuery, ...] | list[StreamingQuery], timeou
 
 
 def run_ingest(
-    spark: SparkSession, messages: DataFrame, paths: IngestPaths, trigger: str = TRIGGER, by_date: bool = False
+    spark: SparkSession,
+    messages: DataFrame,
+    paths: IngestPaths,
+    trigger: str = TRIGGER,
+    by_date: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Long-running ingest: start both queries and block until either ends
     (and so fails, for an unbounded source)."""
-    start_ingest(messages, paths, trigger, by_date=by_date)
+    start_ingest(messages, paths, trigger, by_date=by_date, state_partitions=state_partitions)
     spark.streams.awaitAnyTermination()
 
 

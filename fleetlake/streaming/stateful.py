@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
+from fleetlake.session import shuffle_partitions
 
 
 def daily_event_counts(clean: DataFrame) -> DataFrame:
@@ -58,16 +59,24 @@ def last_seen(clean_with_position: DataFrame) -> DataFrame:
     )
 
 
-def start_snapshot(table: DataFrame, path: str, checkpoint: str, trigger: str | None = "20 seconds") -> StreamingQuery:
+def start_snapshot(
+    table: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = "20 seconds",
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Run an aggregate stream in complete mode, replacing the Parquet
-    snapshot at ``path`` with the full result after every micro-batch."""
+    snapshot at ``path`` with the full result after every micro-batch.
+    ``state_partitions`` sets the state width at first start."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
     writer = table.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with shuffle_partitions(table.sparkSession, state_partitions):
+        return writer.start()
 
 
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "broker_time"]
@@ -109,7 +118,11 @@ def new_first_arrivals(updated: DataFrame) -> DataFrame:
 
 
 def start_first_arrivals(
-    clean_with_position: DataFrame, path: str, checkpoint: str, trigger: str | None = "20 seconds"
+    clean_with_position: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None = "20 seconds",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each id's first arrival to Parquet under ``path``.
 
@@ -127,7 +140,8 @@ def start_first_arrivals(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with shuffle_partitions(clean_with_position.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_first_arrivals(spark, path: str) -> DataFrame:
