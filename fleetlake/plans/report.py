@@ -356,24 +356,54 @@ def iterative_sigma_trim(
     rows = report_input(events).where(F.col("device_type").isNotNull())
     gate = group_stats(rows, DAY_KEYS).where(F.col("events_per_day") >= min_events)
     pred_type = "array<struct<m:double,s:double>>"
-    state = cut_lineage(
-        gate.select(
+
+    def advance(live: DataFrame, stats: DataFrame) -> DataFrame:
+        """State after one round, from the statistics of the rows that
+        passed every earlier round."""
+        nxt = live.join(stats, DAY_KEYS, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        k = F.size("preds")
+        # Did the previous round (the last predicate) remove rows?
+        removed = (k > 0) & (F.col("n") < F.col("prev_n"))
+        first_stop = (k == 0) & ((F.col("n") < 2) | F.col("has_nan"))
+        nothing_removed = (k > 0) & ~removed
+        too_few = removed & (F.col("n") < 2)
+        flat = (F.col("s") == 0) | (F.col("lo") == F.col("hi"))
+        stop = first_stop | nothing_removed | too_few | flat
+        return nxt.select(
             *DAY_KEYS,
-            F.lit(None).cast(pred_type).alias("preds"),
-            F.lit(None).cast("long").alias("prev_n"),
-            F.lit(0).alias("rounds"),
-            F.lit(True).alias("active"),
-            F.lit(None).cast("long").alias("remaining"),
-        ).withColumn("preds", F.array().cast(pred_type))
+            F.when(stop, F.col("preds"))
+            .otherwise(F.concat("preds", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))))
+            .alias("preds"),
+            F.col("n").alias("prev_n"),
+            (F.col("rounds") + removed.cast("int")).alias("rounds"),
+            (~stop).alias("active"),
+            F.when(stop, F.col("n")).alias("remaining"),
+        )
+
+    # The gate's statistics are the first round's: they cover all rows.
+    start = gate.select(
+        *DAY_KEYS,
+        F.array().cast(pred_type).alias("preds"),
+        F.lit(None).cast("long").alias("prev_n"),
+        F.lit(0).alias("rounds"),
     )
+    first = gate.select(
+        *DAY_KEYS,
+        F.col("rows").alias("n"),
+        F.col("mean_duration").alias("m"),
+        F.col("std_duration").alias("s"),
+        F.col("min_duration").alias("lo"),
+        F.col("max_duration").alias("hi"),
+        "has_nan",
+    )
+    state = cut_lineage(advance(start, first))
     narrow = rows.select(*DAY_KEYS, "event_duration")
     # The state never has more rows than the gated groups, so it is measured once.
     fits = state.count() <= 2_000_000
     finished: list[DataFrame] = []
     while True:
         live = state.where("active")
-        done = state.where("NOT active")
-        finished.append(done)
+        finished.append(state.where("NOT active"))
         if live.isEmpty():
             break
         cur = join_small(narrow, live, DAY_KEYS, sized=fits).where(_passes("preds", sigmas))
@@ -385,28 +415,7 @@ def iterative_sigma_trim(
             F.max("event_duration").alias("hi"),
             F.bool_or(F.isnan("event_duration")).alias("has_nan"),
         )
-        nxt = live.join(stats, DAY_KEYS, "left").withColumn("n", F.coalesce("n", F.lit(0)))
-        k = F.size("preds")
-        # Did the previous round (the last predicate) remove rows?
-        removed = (k > 0) & (F.col("n") < F.col("prev_n"))
-        rounds = F.col("rounds") + removed.cast("int")
-        first_stop = (k == 0) & ((F.col("n") < 2) | F.col("has_nan"))
-        nothing_removed = (k > 0) & ~removed
-        too_few = removed & (F.col("n") < 2)
-        flat = (F.col("s") == 0) | (F.col("lo") == F.col("hi"))
-        stop = first_stop | nothing_removed | too_few | flat
-        state = cut_lineage(
-            nxt.select(
-                *DAY_KEYS,
-                F.when(stop, F.col("preds"))
-                .otherwise(F.concat("preds", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))))
-                .alias("preds"),
-                F.col("n").alias("prev_n"),
-                rounds.alias("rounds"),
-                (~stop).alias("active"),
-                F.when(stop, F.col("n")).alias("remaining"),
-            )
-        )
+        state = cut_lineage(advance(live.select(*DAY_KEYS, "preds", "prev_n", "rounds"), stats))
     ended = finished[0]
     for part in finished[1:]:
         ended = ended.unionByName(part)
