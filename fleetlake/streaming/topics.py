@@ -28,3 +28,12 @@ def clean_payloads(messages: DataFrame) -> DataFrame:
 def event_payloads(events: DataFrame) -> DataFrame:
     """Stored events as unkeyed JSON payloads, one per row."""
     return encode_event(events)
+
+
+def start_republish(messages: DataFrame, servers: str, topic: str, checkpoint: str, trigger: str = "20 seconds"):
+    """Clean a message stream and publish the clean events, keyed by device,
+    to ``topic`` with every replica acknowledging and retries; the query
+    resumes from ``checkpoint`` after a restart."""
+    from fleetlake.sources.kafka import publish_stream
+
+    return publish_stream(clean_payloads(messages), servers, topic, checkpoint, trigger)
