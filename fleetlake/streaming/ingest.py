@@ -225,11 +225,11 @@ def start_late_row_log(
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.persist()
-        judged_by = newest_through(session, batch_id - lag_batches)
-        if judged_by is None:
+        newest_then = newest_through(session, batch_id - lag_batches)
+        if newest_then is None:
             late = rows.where(F.lit(False))
         else:
-            watermark = F.lit(judged_by) - F.make_dt_interval(mins=F.lit(delay_minutes))
+            watermark = F.lit(newest_then) - F.make_dt_interval(mins=F.lit(delay_minutes))
             late = rows.where(window_end() <= watermark)
         late.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         latest = rows.select(F.max("event_time")).first()[0]
