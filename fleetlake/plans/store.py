@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.timeparse import parse_event_time
 from fleetlake.operators.cleaning import filter_positive_duration
+from fleetlake.operators.joins import join_small
 from fleetlake.schema import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
 from fleetlake.sources.files import append_once, read_parquet
 
@@ -54,11 +55,17 @@ def compact_event_store(spark: SparkSession, store: DataFrame, target_path: str,
     The rewrite goes to a new folder, so readers of the old one never see a
     half-written store; the caller switches readers (and the stream sink) to
     it once it is committed. The file count follows the row count, so the
-    work stays spread across tasks.
+    work stays spread across tasks, and no file exceeds ``rows_per_file``.
     """
     rows = store.count()
     files = max(1, -(-rows // rows_per_file))
-    store.select(*CLEAN_EVENT_COLUMNS).repartition(files).write.mode("errorifexists").parquet(target_path)
+    (
+        store.select(*CLEAN_EVENT_COLUMNS)
+        .repartition(files)
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
+        .parquet(target_path)
+    )
     return read_parquet(spark, target_path, CLEAN_EVENT_SCHEMA)
 
 
@@ -67,16 +74,31 @@ def with_event_date(store: DataFrame) -> DataFrame:
     return store.select(*CLEAN_EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
 
 
-def partition_event_store_by_date(spark: SparkSession, store: DataFrame, target_path: str) -> DataFrame:
+def partition_event_store_by_date(
+    spark: SparkSession, store: DataFrame, target_path: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Rewrite the store at ``target_path`` in folders by ``event_date`` so
     that a date filter reads only its days' folders.
 
-    Rows are shuffled by (day, a hash of the row), so one busy day is still
-    written by many tasks, each producing a file in that day's folder.
+    Each day is split into as many slices as its row count needs
+    (``rows_per_file`` per slice, from a small per-day count table), and
+    rows are shuffled by (day, slice): a busy day is written by many tasks
+    and a quiet day by one, and no file exceeds ``rows_per_file``.
     """
     dated = with_event_date(store)
-    spread = dated.repartition("event_date", F.pmod(F.xxhash64(*CLEAN_EVENT_COLUMNS), F.lit(16)))
-    spread.write.mode("errorifexists").partitionBy("event_date").parquet(target_path)
+    per_day = dated.groupBy("event_date").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_slices")
+    )
+    sliced = join_small(dated, per_day, ["event_date"], null_safe=True)
+    slice_of_row = F.pmod(F.xxhash64(*CLEAN_EVENT_COLUMNS), F.col("_slices"))
+    (
+        sliced.repartition("event_date", slice_of_row)
+        .drop("_slices")
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("event_date")
+        .parquet(target_path)
+    )
     return read_parquet(spark, target_path)
 
 

@@ -65,3 +65,22 @@ def test_unknown_keys_need_one_object(spark):
     df = spark.createDataFrame([(t.encode(), T) for t in texts], "value binary, broker_time timestamp")
     got = sorted((r.json_key, r.messages) for r in unknown_payload_keys(df).collect())
     assert got == [("Device_Type", 1), ("diag", 1), ("fw", 2)]
+
+
+def test_busy_days_are_split_into_bounded_files(spark, scratch, sf001):
+    events = read_table(spark, sf001, "event_store")
+    out = f"{scratch}/dated_small"
+    dated = store.partition_event_store_by_date(spark, events, out, rows_per_file=100)
+    assert dated.count() == events.count()
+    per_day = {r.event_date: r.c for r in dated.groupBy("event_date").agg(F.count(F.lit(1)).alias("c")).collect()}
+    for day, rows in per_day.items():
+        folder = f"{out}/event_date={day.isoformat()}"
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert len(files) >= -(-rows // 100)
+        assert all(pq_rows(f"{folder}/{f}") <= 100 for f in files)
+
+
+def pq_rows(path: str) -> int:
+    import pyarrow.parquet as pq
+
+    return pq.ParquetFile(path).metadata.num_rows
