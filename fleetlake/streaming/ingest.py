@@ -15,6 +15,7 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,11 +257,12 @@ def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def append_stream_to_store(clean: DataFrame, store_path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
     """Append each micro-batch of clean events to an existing Parquet store
-    folder; a retried micro-batch is recognised by its id and not appended
-    twice."""
+    folder; a retried micro-batch is recognised by its query (checkpoint)
+    and id and not appended twice."""
+    query_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch.select(*CLEAN_EVENT_COLUMNS), store_path, f"stream-batch-{batch_id}")
+        append_once(batch.select(*CLEAN_EVENT_COLUMNS), store_path, f"stream-{query_tag}-batch-{batch_id}")
 
     writer = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
