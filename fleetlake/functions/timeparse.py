@@ -7,29 +7,45 @@ from pyspark.sql import functions as F
 
 # Accepted time text: a date, or a date and time joined by T or a space, with
 # optional seconds and fraction, and an optional zone Z or +hh:mm / -hh:mm.
+# Groups: date, hh:mm, :ss, .fraction, zone.
 ISO_8601_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?:(:\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
 )
-_HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+
+
+def time_parts(text: Column | str) -> Column:
+    """The five parts of accepted time text as an array (date, hh:mm, :ss,
+    .fraction, zone; empty where absent), or null for other text. One pass
+    of the pattern splits the text."""
+    s = F.col(text) if isinstance(text, str) else text
+    return F.when(s.rlike(ISO_8601_PATTERN), F.split(F.regexp_replace(s, ISO_8601_PATTERN, "$1|$2|$3|$4|$5"), r"\|"))
+
+
+def _part(parts: Column, index: int, default: str | None = None) -> Column:
+    found = parts[index]
+    return found if default is None else F.coalesce(F.nullif(found, F.lit("")), F.lit(default))
+
+
+def time_from_parts(parts: Column | str) -> Column:
+    """The instant of split time text: the text is rebuilt in one full form
+    (date, T, hh:mm:ss, fraction, zone; midnight and UTC where absent) and
+    ``try_to_timestamp`` rejects impossible values such as 30 February."""
+    p = F.col(parts) if isinstance(parts, str) else parts
+    full = F.concat(
+        _part(p, 0), F.lit("T"), _part(p, 1, "00:00"), _part(p, 2, ":00"), _part(p, 3), _part(p, 4, "Z")
+    )
+    return F.try_to_timestamp(full)
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Parse ISO-8601 time text into a timestamp, or null.
 
     Digits past the sixth of a fraction are dropped, a zone is respected and
-    text without one is UTC whatever the session zone. Impossible dates,
-    epoch seconds, other layouts and empty text give null and never raise:
-    the layout is checked first, then ``try_to_timestamp`` rejects values
-    such as 30 February.
+    text without one is UTC whatever the session zone; a date alone is
+    midnight. Impossible dates, epoch seconds, other layouts and empty text
+    give null and never raise.
     """
-    s = F.col(text) if isinstance(text, str) else text
-    zoned = (
-        F.when(s.rlike(_HAS_ZONE), s)
-        .when(s.rlike(_HAS_TIME), F.concat(s, F.lit("Z")))
-        .otherwise(F.concat(s, F.lit("T00:00:00Z")))
-    )
-    return F.when(s.rlike(ISO_8601_PATTERN), F.try_to_timestamp(zoned))
+    return time_from_parts(time_parts(text))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.payloads import decode_messages
-from fleetlake.functions.timeparse import parse_event_time, utc_date
+from fleetlake.functions.timeparse import time_from_parts, time_parts, utc_date
 from fleetlake.schema import CLEAN_EVENT_COLUMNS, EVENT_FIELDS
 
 # Reasons a message is dropped by cleaning, in the order they are tested.
@@ -17,8 +17,17 @@ DROP_REASONS = ["unreadable", "bad_time", "bad_duration"]
 
 
 def with_event_time(events: DataFrame, text_col: str = "event_timestamp") -> DataFrame:
-    """Add ``event_time`` parsed from the time text."""
-    return events.withColumn("event_time", parse_event_time(text_col))
+    """Add ``event_time`` parsed from the time text.
+
+    The text is split once behind a one-element ``inline``, which a later
+    filter on ``event_time`` cannot be pushed below; only the cheap rebuild
+    of the instant from its parts is left for the projection.
+    """
+    names = [c for c in events.columns if c != "event_time"]
+    split = events.select(
+        F.inline(F.array(F.struct(*[F.col(c) for c in names], time_parts(text_col).alias("_time_parts"))))
+    )
+    return split.select(*names, time_from_parts("_time_parts").alias("event_time"))
 
 
 def ensure_event_time(events: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.timeparse import parse_event_time
-from fleetlake.operators.cleaning import filter_positive_duration
+from fleetlake.operators.cleaning import filter_positive_duration, with_event_time
 from fleetlake.operators.joins import join_small
 from fleetlake.schema import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
 from fleetlake.sources.files import append_once, read_parquet
@@ -16,7 +15,7 @@ from fleetlake.sources.files import append_once, read_parquet
 def normalize_legacy_events(legacy: DataFrame) -> DataFrame:
     """Older six-column rows in the current layout: ``event_time`` parsed
     from the text (null when it does not parse); no row is dropped."""
-    return legacy.select(*[F.col(c) for c in CLEAN_EVENT_COLUMNS[:-1]], parse_event_time("event_timestamp").alias("event_time"))
+    return with_event_time(legacy.select(*CLEAN_EVENT_COLUMNS[:-1]))
 
 
 def clean_legacy_events(legacy: DataFrame) -> DataFrame:
