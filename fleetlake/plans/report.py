@@ -39,29 +39,36 @@ SELECT device_type, CAST(event_time AS DATE) AS event_date,
 FROM event_store WHERE event_duration > 0 GROUP BY ALL
 """
 
-# Nearest-rank p95 of the retained rows of each reported (type, day) group.
-EXACT_DAILY_P95_SQL = """
+def _nearest_rank_report_sql(period: str, period_name: str, volume_name: str) -> str:
+    """Nearest-rank p95 of the retained rows of each reported (type,
+    period) group, for a period expression over ``event_time``."""
+    return f"""
 WITH rows AS (
-  SELECT event_id, device_type, CAST(event_time AS DATE) AS event_date, event_duration AS d
+  SELECT event_id, device_type, {period} AS event_date, event_duration AS d
   FROM event_store WHERE event_duration > 0 AND device_type IS NOT NULL),
 stats AS (
   SELECT device_type, event_date, avg(d) AS m, stddev_samp(d) AS s, count(*) AS n,
          min(d) AS lo, max(d) AS hi, bool_or(CAST(d AS VARCHAR) ILIKE '%nan%') AS has_nan,
-         count(DISTINCT event_id) AS events_per_day
+         count(DISTINCT event_id) AS volume
   FROM rows GROUP BY ALL HAVING count(DISTINCT event_id) >= 500),
 kept AS (
-  SELECT r.*, st.events_per_day FROM rows r JOIN stats st USING (device_type, event_date)
+  SELECT r.*, st.volume FROM rows r JOIN stats st USING (device_type, event_date)
   WHERE st.has_nan OR (st.n >= 2 AND st.lo = st.hi) OR (st.s IS NOT NULL AND abs(r.d - st.m) <= 3 * st.s)),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY device_type, event_date ORDER BY d) AS rk,
          count(*) OVER (PARTITION BY device_type, event_date) AS cnt FROM kept)
-SELECT event_date, device_type,
+SELECT event_date AS {period_name}, device_type,
        max(CASE WHEN rk = CAST(ceil(0.95 * cnt) AS BIGINT) THEN d END) AS p95_event_duration,
-       max(events_per_day) AS events_per_day, count(DISTINCT event_id) AS events_after_filter
+       max(volume) AS {volume_name}, count(DISTINCT event_id) AS events_after_filter
 FROM ranked GROUP BY ALL
 """
 
 
+EXACT_DAILY_P95_SQL = _nearest_rank_report_sql("CAST(event_time AS DATE)", "event_date", "events_per_day")
+WEEKLY_P95_REPORT_SQL = _nearest_rank_report_sql(
+    "CAST(date_trunc('week', event_time) AS DATE)", "week_start", "events_per_week"
+)
+
 def report_input(events: DataFrame, period: str = "day") -> DataFrame:
     """Rows the report may use, with their period column.
 

@@ -11,6 +11,8 @@ from fleetlake.tables import read_table
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
+    ("daily_p95_report", report.EXACT_DAILY_P95_SQL, report.daily_p95_report, "event_store"),
+    ("weekly_p95_report", report.WEEKLY_P95_REPORT_SQL, report.weekly_p95_report, "event_store"),
     ("sigma_trimmed_events", report.SIGMA_TRIMMED_EVENTS_SQL, report.sigma_trimmed_events, "event_store"),
     ("sigma_outlier_events", report.SIGMA_OUTLIER_EVENTS_SQL, report.sigma_outlier_events, "event_store"),
     ("duration_zscores", report.DURATION_ZSCORES_SQL, report.duration_zscores, "event_store"),
