@@ -141,14 +141,15 @@ def _trimmed(
     sigmas: float,
     min_events: int | None,
     volume_name: str,
-) -> tuple[DataFrame, DataFrame]:
-    """(stored gated statistics, retained rows with statistics attached)."""
+) -> tuple[DataFrame, DataFrame, bool]:
+    """(stored gated statistics, retained rows with statistics attached,
+    whether one row per group fits a broadcast)."""
     stats = group_stats(rows, keys, volume_name=volume_name)
     if min_events is not None:
         stats = stats.where(F.col(volume_name) >= min_events)
     stored, fits = sized_for_broadcast(stats)
     kept = join_small(rows, stored, keys, sized=fits).where(retained("event_duration", sigmas))
-    return stored, kept
+    return stored, kept, fits
 
 
 def trimmed_percentile_report(
@@ -168,9 +169,9 @@ def trimmed_percentile_report(
     """
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    stored, kept = _trimmed(rows, keys, sigmas, min_events, volume_name)
+    stored, kept, fits = _trimmed(rows, keys, sigmas, min_events, volume_name)
     if exact:
-        pct = nearest_rank(kept, keys, "event_duration", [p]).select(
+        pct = nearest_rank(kept, keys, "event_duration", [p], groups_fit_broadcast=fits).select(
             *keys, F.col("value").alias("p95_event_duration")
         )
     else:
@@ -227,7 +228,7 @@ def daily_trimmed_percentiles(
     """Several approximate percentiles of trimmed duration per reported
     (type, day): one row per group and probability."""
     rows = report_input(events).where(F.col("device_type").isNotNull())
-    _, kept = _trimmed(rows, DAY_KEYS, sigmas, min_events, "events_per_day")
+    _, kept, _ = _trimmed(rows, DAY_KEYS, sigmas, min_events, "events_per_day")
     probs = list(probs)
     pct = kept.groupBy(*DAY_KEYS).agg(F.percentile_approx("event_duration", probs, accuracy).alias("q"))
     return pct.select(
@@ -289,7 +290,7 @@ def sigma_trimmed_events(events: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Every row that survives the sigma rule (repeats kept), with its
     group's mean and deviation; null types are dropped."""
     rows = report_input(events).where(F.col("device_type").isNotNull())
-    _, kept = _trimmed(rows, DAY_KEYS, sigmas, None, "events_per_day")
+    _, kept, _ = _trimmed(rows, DAY_KEYS, sigmas, None, "events_per_day")
     return kept.select("event_id", "device_type", "event_date", "event_duration", "mean_duration", "std_duration")
 
 
@@ -430,7 +431,7 @@ def iterative_sigma_trim(
     remaining_rows = join_small(narrow, ended.select(*DAY_KEYS, "preds"), DAY_KEYS, sized=fits).where(
         _passes("preds", sigmas)
     )
-    pct = nearest_rank(remaining_rows, DAY_KEYS, "event_duration", [p]).select(
+    pct = nearest_rank(remaining_rows, DAY_KEYS, "event_duration", [p], groups_fit_broadcast=fits).select(
         *DAY_KEYS, F.col("value").alias("p95_event_duration")
     )
     return ended.join(pct, DAY_KEYS, "left").select(
