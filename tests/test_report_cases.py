@@ -117,3 +117,13 @@ def test_canonical_types_join_spellings(spark):
     assert report.daily_p95_report(df, min_events=500).count() == 0
     out = report.daily_p95_report_canonical_types(df, min_events=500).collect()
     assert [(r.device_type, r.events_per_day) for r in out] == [("hygro", 500)]
+
+
+def test_command_line_report(spark, scratch, data_root, capsys):
+    from fleetlake.__main__ import main
+
+    main(["report", "--events", f"{data_root}/sf0.1/event_store.parquet", "--out", f"{scratch}/p95"])
+    printed = capsys.readouterr().out
+    assert "p95_event_duration" in printed and "hygro_probe" in printed
+    files = [f for f in __import__("os").listdir(f"{scratch}/p95") if f.endswith(".csv")]
+    assert len(files) == 1
