@@ -120,6 +120,16 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([spans[head, 0], until[np.concatenate([head[1:], [True]])[: len(spans)]]])
 
 
+def _later_copies(ids: np.ndarray, hashes: np.ndarray, places: np.ndarray, bucket: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Rows whose bucket and digest another row has that comes earlier by id,
+    hash and place."""
+    order = np.lexsort([places, hashes, ids, digest, bucket])
+    head = np.ones(len(order), bool)
+    head[1:] = (bucket[order][1:] != bucket[order][:-1]) | (digest[order][1:] != digest[order][:-1])
+    first = order[np.flatnonzero(head)][np.cumsum(head) - 1] if len(order) else order
+    return order[(ids[order] != ids[first]) | (hashes[order] != hashes[first]) | (places[order] != places[first])]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     earlier: in a document with a smaller ``doc_id``, or earlier in the same one.
@@ -143,6 +153,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
                 base = np.concatenate([[0], ends])[own]
                 place = ((first - base) << 16) | ((last - first) << 8) | (at - first)
                 key = batch.select(["id", "hash"]).take(pa.array(own + start))
+                # What occurs earlier in this very block is a repeat for sure.
+                # It gets a bucket of its own, so that no bucket grows with
+                # every copy of a passage; equal bucket and digest mark it.
+                sure = _later_copies(key.column("id").to_numpy(), key.column("hash").to_numpy(), place, bucket, digest)
+                bucket[sure] = digest[sure] = mixed(digest[sure] + place[sure].astype(np.uint64) * digest[sure])
                 yield pa.RecordBatch.from_arrays(
                     [*key.columns, pa.array(place), pa.array(bucket.view(np.int64)), pa.array(digest.view(np.int64))], ["id", "hash", "place", "bucket", "digest"]
                 )
@@ -153,7 +168,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
     judged = anchors.withColumn("rank", F.rank().over(ranked)).withColumn("alone", F.min("digest").over(in_bucket) == F.max("digest").over(in_bucket))
     # Later copies of a surrounding are repeats as a whole; first ones must be
     # compared with the others in their bucket.
-    judged = judged.where("rank > 1 or not alone").groupBy("id", "hash").agg(F.collect_set(F.struct("place", "bucket", (F.col("rank") > 1).alias("whole"))).alias("marks"))
+    judged = judged.withColumn("whole", F.expr("rank > 1 or bucket = digest")).where("whole or not alone")
+    judged = judged.groupBy("id", "hash").agg(F.collect_set(F.struct("place", "bucket", "whole")).alias("marks"))
     touched = stored(rows.select("id", "hash", "text").join(judged, ["id", "hash"]), "touched")
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
