@@ -227,7 +227,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     small = F.array(F.pmod(F.xxhash64("group"), F.lit(tasks)).cast("string"))
     dealt = chosen.join(sizes, "group").withColumn("block", block)
     dealt = dealt.select("node", "group", "id", F.when(F.col("blocks") > 1, own_tasks).otherwise(small).alias("tasks"))
-    with_text = texts.join(dealt, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "group", F.explode("tasks").alias("task"), F.coalesce("text", F.lit("")).alias("text"))
+    # The chosen ids grow with the corpus, so this is a shuffle join at any size.
+    with_text = texts.join(dealt.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "group", F.explode("tasks").alias("task"), F.coalesce("text", F.lit("")).alias("text"))
     links = with_text.groupBy("task").applyInArrow(link, "a long, b long")
 
     connected = components(links)

@@ -217,7 +217,8 @@ def nearest(
     # At most ``visits`` short lists meet for each query.
     pairs = F.transform(F.arrays_zip("ids", "scores"), lambda p: F.struct((-p["scores"]).alias("down"), p["ids"].alias("vec_id")))
     merged = found.select("query_id", pairs.alias("pairs")).groupBy("query_id").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
-    top = F.slice(F.array_sort(F.array_distinct("pairs")), 1, k)
+    # A vector is found at most once in each tree.
+    top = F.slice(F.array_distinct(F.slice(F.array_sort("pairs"), 1, k * trees)), 1, k)
     return merged.select("query_id", F.posexplode(top).alias("at", "pair")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "pair.vec_id", (-F.col("pair.down")).alias("score")
     )
