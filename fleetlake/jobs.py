@@ -17,7 +17,7 @@ from fleetlake.operators.cleaning import clean_messages
 from fleetlake.plans import fleet, lateness, messages, minutes, models, report, store, store_views
 from fleetlake.schema import MESSAGE_SCHEMA
 from fleetlake.session import use_utc, work_dir
-from fleetlake.sources.files import parquet_stream, write_single_csv
+from fleetlake.sources.files import table_stream, write_single_csv
 from fleetlake.streaming import stateful, topics
 from fleetlake.streaming.ingest import IngestPaths, await_all, clean_stream, start_ingest, withheld_windows
 
@@ -299,7 +299,7 @@ def write_csv_report(report_df: DataFrame, path: str) -> DataFrame:
 
 def _message_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     use_utc(spark)
-    return parquet_stream(spark, folder, MESSAGE_SCHEMA, file_glob=f"{T.DEVICE_MESSAGES}.parquet", max_files_per_trigger=max_files)
+    return table_stream(spark, folder, T.DEVICE_MESSAGES, MESSAGE_SCHEMA, max_files_per_trigger=max_files)
 
 
 def _state_width(spark: SparkSession) -> int:

@@ -118,7 +118,8 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 def single_json_object(text: F.Column) -> F.Column:
     """Text holds exactly one JSON object, with only white space after it."""
     bare = F.regexp_replace(text, _JSON_STRING, '""')
-    return F.json_object_keys(text).isNotNull() & bare.rlike(r"(?s)^\s*\{.*\}\s*$") & ~bare.rlike(r"\}\s*\{")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.json_object_keys(text).isNotNull() & alone & bare.rlike(r"(?s)^\s*\{.*\}\s*$") & ~bare.rlike(r"\}\s*\{")
 
 
 def unknown_payload_keys(messages: DataFrame) -> DataFrame:

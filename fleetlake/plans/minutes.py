@@ -143,8 +143,9 @@ def reconcile_minute_averages(averages: DataFrame, events: DataFrame, rel_tol: f
         F.col("r.window_start").isNotNull().alias("_in_r"),
     )
     a, b = F.col("stored_avg"), F.col("recomputed_avg")
+    finite = lambda x: F.abs(x) < float("inf")  # NaN is larger than infinity
     close = (a.isNull() & b.isNull()) | (
-        a.isNotNull() & b.isNotNull() & ((a == b) | (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b))))
+        a.isNotNull() & b.isNotNull() & ((a == b) | (finite(a) & finite(b) & (F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))))
     )
     status = (
         F.when(~F.col("_in_s"), F.lit("missing_stored"))

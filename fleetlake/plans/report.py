@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.text import canonical_type
 from fleetlake.operators.cleaning import ensure_event_time, filter_positive_duration
 from fleetlake.operators.joins import join_small, sized_for_broadcast
-from fleetlake.operators.ranking import DEFAULT_ACCURACY, nearest_rank
+from fleetlake.operators.ranking import DEFAULT_ACCURACY, approx_percentiles, nearest_rank
 from fleetlake.operators.trimming import group_stats, retained, z_score
 from fleetlake.schema import REPORT_COLUMNS
 from fleetlake.session import cut_lineage, use_utc
@@ -176,7 +176,7 @@ def trimmed_percentile_report(
         )
     else:
         pct = kept.groupBy(*keys).agg(
-            F.percentile_approx("event_duration", p, accuracy).alias("p95_event_duration")
+            approx_percentiles(F.col("event_duration"), [p], accuracy)[0].alias("p95_event_duration")
         )
     after = kept.groupBy(*keys).agg(F.count_distinct("event_id").alias("events_after_filter"))
     return stored.select(*keys, volume_name).join(pct, keys).join(after, keys)
@@ -230,7 +230,7 @@ def daily_trimmed_percentiles(
     rows = report_input(events).where(F.col("device_type").isNotNull())
     _, kept, _ = _trimmed(rows, DAY_KEYS, sigmas, min_events, "events_per_day")
     probs = list(probs)
-    pct = kept.groupBy(*DAY_KEYS).agg(F.percentile_approx("event_duration", probs, accuracy).alias("q"))
+    pct = kept.groupBy(*DAY_KEYS).agg(approx_percentiles(F.col("event_duration"), probs, accuracy).alias("q"))
     return pct.select(
         "event_date",
         "device_type",

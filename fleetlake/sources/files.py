@@ -39,6 +39,15 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of the dataset folder ``folder`` as a stream, whether
+    it is stored as one Parquet file or as a folder of them."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+
+
 def text_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -50,21 +59,26 @@ def text_stream(
     return reader.load(folder)
 
 
+# Text comes back as it was written: outer white space, quotes, backslashes,
+# line breaks and empty text stay, and null has a text of its own.
+EXACT_CSV = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "nullValue": "\\N",
+    "lineSep": "\n",
+}
+
+
 def write_single_csv(report: DataFrame, path: str, sort_by: list[str]) -> DataFrame:
     """Write a small report, sorted, as one CSV file with a header, replacing
     whatever was at ``path``; an empty report still gets its header line.
 
     Returns the written file read back with the report's schema.
     """
-    (
-        report.repartition(1)
-        .sortWithinPartitions(*sort_by)
-        .write.mode("overwrite")
-        .option("header", True)
-        .csv(path)
-    )
-    spark = report.sparkSession
-    return spark.read.schema(report.schema).option("header", True).csv(path)
+    report.repartition(1).sortWithinPartitions(*sort_by).write.mode("overwrite").options(**EXACT_CSV).csv(path)
+    return report.sparkSession.read.schema(report.schema).options(**EXACT_CSV, multiLine=True).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
