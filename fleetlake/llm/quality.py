@@ -118,5 +118,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, keep: list[str]) -> Data
     Null texts count as empty; nothing but the text decides."""
     statistics = text_statistics(F.col("_text"))
     kept = F.struct(*[F.col(f"`{name}`") for name in keep]).alias("_kept")
-    rows = docs.select(kept, F.col("text").alias("_text")).select("_kept", *[c.alias(n) for n, c in statistics.items()])
+    # A one-row inline keeps later filters from copying the statistics into
+    # every rule that they mention.
+    once = F.inline(F.array(F.struct(*[c.alias(n) for n, c in statistics.items()])))
+    rows = docs.select(kept, F.col("text").alias("_text")).select("_kept", once)
     return rows.select("_kept", model.score().alias("_score")).select("_kept.*", F.col("_score").alias("score"))
