@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake import tables as T
 from fleetlake.operators.cleaning import clean_messages
-from fleetlake.plans import fleet, lateness, messages, minutes, models, report, store, store_views
+from fleetlake.plans import fleet, lateness, messages, minutes, models, registry, report, store, store_views
 from fleetlake.schema import MESSAGE_SCHEMA
 from fleetlake.session import use_utc, work_dir
-from fleetlake.sources.files import table_stream, write_single_csv
+from fleetlake.sources.event_store import read_store
+from fleetlake.sources.files import table_stream
 from fleetlake.streaming import stateful, topics
 from fleetlake.streaming.ingest import IngestPaths, await_all, clean_stream, start_ingest, withheld_windows
 
@@ -100,13 +101,15 @@ def daily_p95_report_for_dates(
     return report.daily_p95_report_for_dates(events, first_date, last_date)
 
 
+def _full_history(spark: SparkSession, folder: str) -> DataFrame:
+    stored = store.history_with_backfill(_read(spark, folder, T.EVENT_STORE), _read(spark, folder, T.LEGACY_EVENTS))
+    return stored.unionByName(messages.clean_events_batch(_read(spark, folder, T.DEVICE_MESSAGES)))
+
+
 def full_history_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report over the store, the backfilled older events and the
     clean events of the topic, written as one sorted CSV."""
-    history = store.history_with_backfill(
-        _read(spark, folder, T.EVENT_STORE), _read(spark, folder, T.LEGACY_EVENTS)
-    ).unionByName(messages.clean_events_batch(_read(spark, folder, T.DEVICE_MESSAGES)))
-    built = report.daily_p95_report(history)
+    built = report.daily_p95_report(_full_history(spark, folder))
     return report.write_report(built, work_dir(spark, "full_history_report"))
 
 
@@ -285,9 +288,35 @@ def inspect_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
     return minutes.inspect_minute_averages(_read(spark, folder, T.MINUTE_AVERAGES))
 
 
-def write_csv_report(report_df: DataFrame, path: str) -> DataFrame:
-    """Write any report as one sorted CSV; sorted by its first two columns."""
-    return write_single_csv(report_df, path, report_df.columns[:2])
+def repair_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored averages, corrected from the event store and written anew."""
+    path = work_dir(spark, "repaired_averages")
+    averages = _read(spark, folder, T.MINUTE_AVERAGES)
+    minutes.repair_minute_averages(averages, _read(spark, folder, T.EVENT_STORE)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Device registry ------------------------------------------------------------------
+
+
+def enrich_events_with_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events with the site and model of their device at that time,
+    written as an event table."""
+    path = work_dir(spark, "enriched_events")
+    registry.with_installation(_read(spark, folder, T.EVENT_STORE), _read(spark, folder, T.DEVICE_REGISTRY)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def hardware_fault_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.hardware_fault_rates(_read(spark, folder, T.DEVICE_MESSAGES), _read(spark, folder, T.DEVICE_REGISTRY))
+
+
+def registry_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.registry_audit(_full_history(spark, folder), _read(spark, folder, T.DEVICE_REGISTRY))
+
+
+def device_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.device_value_drift(_read(spark, folder, T.EVENT_STORE))
 
 
 # Streams -----------------------------------------------------------------------
@@ -315,7 +344,7 @@ def _ingest(spark: SparkSession, folder: str) -> IngestPaths:
 
 def ingest_telemetry_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The clean-event table the ingest stream writes from the topic."""
-    return spark.read.parquet(_ingest(spark, folder).events)
+    return read_store(spark, _ingest(spark, folder).events)
 
 
 def stream_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,30 +358,38 @@ def stream_withheld_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running clean rows and distinct ids per (type, day), as a snapshot."""
+    """Running clean rows and distinct ids per (type, day), kept by a stream."""
     root = work_dir(spark, "daily_counts")
     counts = stateful.daily_event_counts(clean_stream(_message_stream(spark, folder)))
-    await_all([stateful.start_snapshot(counts, f"{root}/snapshot", f"{root}/checkpoint", None, _state_width(spark))])
-    return spark.read.parquet(f"{root}/snapshot")
+    await_all([stateful.start_table(counts, f"{root}/counts", f"{root}/checkpoint", None, _state_width(spark))])
+    return stateful.read_table_of(spark, f"{root}/counts", ["device_type", "event_date"])
 
 
 def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest reading per device, as a snapshot kept by a stream."""
+    """Latest reading per device, kept by a stream."""
     root = work_dir(spark, "last_seen")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    query = stateful.start_snapshot(stateful.last_seen(clean), f"{root}/snapshot", f"{root}/checkpoint", None, _state_width(spark))
-    await_all([query])
-    return spark.read.parquet(f"{root}/snapshot")
+    await_all([stateful.start_table(stateful.last_seen(clean), f"{root}/devices", f"{root}/checkpoint", None, _state_width(spark))])
+    return stateful.read_table_of(spark, f"{root}/devices", ["device_id"])
 
 
 def stream_deduplicate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean events with repeated sends removed, appended by a stream."""
+    """Clean events with repeated sends removed, kept by a stream."""
     root = work_dir(spark, "dedup_stream")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    await_all([stateful.start_first_arrivals(clean, f"{root}/events", f"{root}/checkpoint", None, _state_width(spark))])
+    await_all([stateful.start_table(stateful.first_arrivals(clean), f"{root}/events", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_first_arrivals(spark, f"{root}/events")
 
 
+def ingest_health_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate, faults, delay and newest offset per partition and minute of the
+    topic, kept by a stream."""
+    root = work_dir(spark, "ingest_health")
+    health = messages.ingest_health(_message_stream(spark, folder))
+    await_all([stateful.start_table(health, f"{root}/minutes", f"{root}/checkpoint", None, _state_width(spark))])
+    return stateful.read_table_of(spark, f"{root}/minutes", messages.HEALTH_KEYS)
+
+
 def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records archived by a stream into folders by broker day."""
     root = work_dir(spark, "archive")

@@ -7,8 +7,8 @@ newest event time minus the delay) to the end of the row's minute. This is
 the averages stream's own rule, applied with one row per micro-batch, the
 finest batching and so the most rows a stream could drop.
 
-Arrival order is the order of rows within the stored files (file, block,
-position). The running newest time is computed within blocks by a window
+Arrival order is the order in which files were written, and that of rows
+within them (file, block, position). The running newest time is computed within blocks by a window
 and carried across blocks through a per-block summary, so no task sees more
 than one block's rows.
 """
@@ -27,7 +27,7 @@ def with_arrival_order(events: DataFrame) -> DataFrame:
     order (position counts within the block's task)."""
     placed = events.select(
         "*",
-        F.input_file_name().alias("_file"),
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_file"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )

@@ -51,6 +51,25 @@ def payload_fault_summary(messages: DataFrame) -> DataFrame:
     return share_within(counts, ["broker_date"], "messages")
 
 
+HEALTH_KEYS = ["topic", "msg_partition", "minute"]
+
+
+def ingest_health(messages: DataFrame) -> DataFrame:
+    """Per topic partition and UTC broker minute: messages, payload bytes,
+    messages that cleaning drops, mean delay of the kept ones in seconds, and
+    the newest offset. Works on a table and on a stream."""
+    sized = messages.withColumn("payload_bytes", F.coalesce(F.octet_length("value"), F.lit(0)).cast("long"))
+    rows = classify_messages(sized, keep=["topic", *POSITION, "broker_time", "payload_bytes"])
+    kept = F.col("reason") == "clean"
+    return rows.groupBy("topic", "msg_partition", F.date_trunc("minute", "broker_time").alias("minute")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.count_if(~kept).alias("dropped"),
+        F.avg(F.when(kept, seconds_between("broker_time", "event_time"))).alias("mean_delay_seconds"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+
+
 def device_traffic_share(messages: DataFrame) -> DataFrame:
     """Messages per decoded device id (null for messages without one) and
     their share of all messages."""

@@ -156,6 +156,27 @@ def reconcile_minute_averages(averages: DataFrame, events: DataFrame, rel_tol: f
     return joined.select("window_start", "device_type", "stored_avg", "recomputed_avg", status.alias("status"))
 
 
+def repair_minute_averages(averages: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored averages after correction from the events.
+
+    A minute of a type that has events gets its recomputed average, even a null
+    one. Others keep the stored average, or null if several stored rows differ.
+    """
+    keys = [F.col("window.start").alias("start"), F.col("window.end").alias("end"), "device_type"]
+    stored = averages.select(*keys, F.col("avg_value").alias("old"), F.lit(None).cast("double").alias("new"), F.lit(False).alias("recomputed"))
+    fresh = minute_averages_batch(events).select(*keys, F.lit(None).cast("double").alias("old"), F.col("avg_value").alias("new"), F.lit(True).alias("recomputed"))
+    merged = stored.unionByName(fresh).groupBy("start", "end", "device_type").agg(
+        F.bool_or("recomputed").alias("recomputed"),
+        F.max("new").alias("new"),
+        F.min("old").alias("least"),
+        F.max("old").alias("greatest"),
+        F.count_if(F.col("old").isNull()).alias("nulls"),
+    )
+    alike = (F.col("nulls") == 0) & (F.col("least") == F.col("greatest"))
+    value = F.when(F.col("recomputed"), F.col("new")).when(alike, F.col("least"))
+    return merged.select(F.struct("start", "end").alias("window"), "device_type", value.alias("avg_value"))
+
+
 def inspect_minute_averages(averages: DataFrame, preview: int = 20, show: bool = True) -> DataFrame:
     """Describe a stored averages table: print its schema and ``preview``
     arbitrary rows untruncated, and return its columns as rows."""

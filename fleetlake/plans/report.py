@@ -28,7 +28,8 @@ from fleetlake.operators.ranking import DEFAULT_ACCURACY, approx_percentiles, ne
 from fleetlake.operators.trimming import group_stats, retained, z_score
 from fleetlake.schema import REPORT_COLUMNS
 from fleetlake.session import cut_lineage, use_utc
-from fleetlake.sources.files import read_parquet, write_single_csv
+from fleetlake.sources.event_store import read_store
+from fleetlake.sources.files import write_single_csv
 
 DAY_KEYS = ["device_type", "event_date"]
 
@@ -458,7 +459,7 @@ def run_daily_report(
     as one CSV, then print its schema and the first ``preview`` sorted rows
     of the written file."""
     use_utc(spark)
-    report = daily_p95_report(read_parquet(spark, events_path), p=p, sigmas=sigmas, min_events=min_events)
+    report = daily_p95_report(read_store(spark, events_path), p=p, sigmas=sigmas, min_events=min_events)
     written = write_report(report, report_path)
     written.printSchema()
     written.show(preview, truncate=False)

@@ -3,13 +3,14 @@ partitioning and removal of rows written twice."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import filter_positive_duration, with_event_time
-from fleetlake.operators.joins import join_small
-from fleetlake.schema import CLEAN_EVENT_COLUMNS, CLEAN_EVENT_SCHEMA
-from fleetlake.sources.files import append_once, read_parquet
+from fleetlake.schema import CLEAN_EVENT_COLUMNS
+from fleetlake.sources.event_store import add_part, read_store, visible_parts
 
 
 def normalize_legacy_events(legacy: DataFrame) -> DataFrame:
@@ -28,13 +29,13 @@ def clean_legacy_events(legacy: DataFrame) -> DataFrame:
 def backfill_legacy_into_store(
     spark: SparkSession, legacy: DataFrame, store_path: str, tag: str = "legacy"
 ) -> DataFrame:
-    """Append the clean older-layout rows to the store folder once.
+    """Add the clean older-layout rows to the event store once.
 
-    The append is tagged, so running the backfill again with the same tag
-    adds nothing. Returns the store as it is afterwards.
+    The rows are a part named by ``tag``, so running the backfill again with
+    the same tag adds nothing. Returns the store as it is afterwards.
     """
-    append_once(clean_legacy_events(legacy).select(*CLEAN_EVENT_COLUMNS), store_path, f"backfill-{tag}")
-    return read_parquet(spark, store_path, CLEAN_EVENT_SCHEMA)
+    add_part(clean_legacy_events(legacy), store_path, f"backfill-{tag}")
+    return read_store(spark, store_path)
 
 
 def history_with_backfill(store: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -43,65 +44,49 @@ def history_with_backfill(store: DataFrame, legacy: DataFrame) -> DataFrame:
     return store.select(*CLEAN_EVENT_COLUMNS).unionByName(clean_legacy_events(legacy).select(*CLEAN_EVENT_COLUMNS))
 
 
-# Aim for store files of about this many rows when compacting.
+# Rows of one store file at most when compacting.
 ROWS_PER_FILE = 5_000_000
 
 
-def compact_event_store(spark: SparkSession, store: DataFrame, target_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite a store of many small files as few large ones at
-    ``target_path``, leaving its rows, repeats, nulls and NaN unchanged.
+def dealt_by_day(store: DataFrame) -> DataFrame:
+    """The rows shuffled so that few tasks write each day. Adaptive execution
+    joins quiet days in one task and splits a busy one over many."""
+    return store.withColumn("_day", F.to_date("event_time")).hint("rebalance", "_day")
+
+
+def compact_store(spark: SparkSession, store_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Replace the parts of an event store by one of few large files, in place.
 
-    The rewrite goes to a new folder, so readers of the old one never see a
-    half-written store; the caller switches readers (and the stream sink) to
-    it once it is committed. The file count follows the row count, so the
-    work stays spread across tasks, and no file exceeds ``rows_per_file``.
+    Readers see the old parts until the new one is complete, and streams go on
+    adding parts meanwhile and afterwards. The files of replaced parts stay on
+    disk for readers that have already begun. Returns the compacted store.
     """
-    rows = store.count()
-    files = max(1, -(-rows // rows_per_file))
-    (
-        store.select(*CLEAN_EVENT_COLUMNS)
-        .repartition(files)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(target_path)
-    )
-    return read_parquet(spark, target_path, CLEAN_EVENT_SCHEMA)
+    parts = visible_parts(spark, store_path)
+    if len(parts) > 1:
+        events = dealt_by_day(read_store(spark, store_path))
+        add_part(events, store_path, f"compact-{uuid.uuid4().hex[:12]}", replaces=parts, rows_per_file=rows_per_file)
+    return read_store(spark, store_path)
 
 
-def with_event_date(store: DataFrame) -> DataFrame:
-    """Store rows with ``event_date``, the UTC day of their event time."""
-    return store.select(*CLEAN_EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
+def compact_event_store(spark: SparkSession, store: DataFrame, target_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite a table of many small files as a new event store of few large
+    ones at ``target_path``, leaving its rows, repeats, nulls and NaN
+    unchanged. Streams and backfills can add to the new store."""
+    add_part(dealt_by_day(store), target_path, "compacted", rows_per_file=rows_per_file)
+    return read_store(spark, target_path)
 
 
 def partition_event_store_by_date(
     spark: SparkSession, store: DataFrame, target_path: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Rewrite the store at ``target_path`` in folders by ``event_date`` so
-    that a date filter reads only its days' folders.
-
-    Each day is split into as many slices as its row count needs
-    (``rows_per_file`` per slice, from a small per-day count table), and
-    rows are shuffled by (day, slice): a busy day is written by many tasks
-    and a quiet day by one, and no file exceeds ``rows_per_file``.
-    """
-    dated = with_event_date(store)
-    per_day = dated.groupBy("event_date").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_slices")
-    )
-    sliced = join_small(dated, per_day, ["event_date"], null_safe=True)
-    slice_of_row = F.pmod(F.xxhash64(*CLEAN_EVENT_COLUMNS), F.col("_slices"))
-    (
-        sliced.repartition("event_date", slice_of_row)
-        .drop("_slices")
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy("event_date")
-        .parquet(target_path)
-    )
-    return read_parquet(spark, target_path)
+    """Rewrite a table as a new event store at ``target_path`` and return it
+    with ``event_date``: a filter on it reads only its days' folders."""
+    add_part(dealt_by_day(store), target_path, "by-date", rows_per_file=rows_per_file)
+    return read_store(spark, target_path, with_date=True)
 
 
 def rewrite_without_repeats(spark: SparkSession, store: DataFrame, target_path: str) -> DataFrame:
-    """Write the store at ``target_path`` with one copy of each identical row."""
-    store.select(*CLEAN_EVENT_COLUMNS).dropDuplicates().write.mode("errorifexists").parquet(target_path)
-    return read_parquet(spark, target_path, CLEAN_EVENT_SCHEMA)
+    """Write a new event store at ``target_path`` with one copy of each
+    identical row."""
+    add_part(store.select(*CLEAN_EVENT_COLUMNS).dropDuplicates(), target_path, "without-repeats")
+    return read_store(spark, target_path)

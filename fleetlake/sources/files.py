@@ -4,9 +4,7 @@ and the single-file CSV report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -81,14 +79,6 @@ def write_single_csv(report: DataFrame, path: str, sort_by: list[str]) -> DataFr
     return report.sparkSession.read.schema(report.schema).options(**EXACT_CSV, multiLine=True).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet files under ``path``."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def preview_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a top-k), or any ``n``
     rows when no order is given."""
@@ -110,37 +100,3 @@ def dataset_schema(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     rows = [(i + 1, f.name, _type_text(f.dataType)) for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty DataFrame with ``df``'s schema."""
-    return df.where(F.lit(False))
-
-
-def _marker(path: str, tag: str) -> str:
-    return f"{path.rstrip('/')}/_appends/{tag}"
-
-
-def has_marker(spark: SparkSession, path: str, tag: str) -> bool:
-    """Whether an append tagged ``tag`` has committed into ``path``."""
-    try:
-        spark.read.text(_marker(path, tag)).take(1)
-        return True
-    except AnalysisException:
-        return False
-
-
-def append_once(df: DataFrame, path: str, tag: str) -> bool:
-    """Append ``df`` as Parquet to the folder ``path`` unless an append with
-    the same ``tag`` already committed there; returns whether it wrote.
-
-    A marker named ``tag`` is written under ``_appends`` (Parquet readers
-    skip folders starting with ``_``) after the append commits, so a rerun
-    of the same job or micro-batch adds nothing.
-    """
-    spark = df.sparkSession
-    if has_marker(spark, path, tag):
-        return False
-    df.write.mode("append").parquet(path)
-    spark.createDataFrame([(tag,)], "tag string").coalesce(1).write.mode("overwrite").text(_marker(path, tag))
-    return True

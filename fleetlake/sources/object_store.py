@@ -62,9 +62,12 @@ def hadoop_options(cfg: StoreConfig) -> dict[str, str]:
 
 
 def configure(spark: SparkSession, cfg: StoreConfig) -> None:
-    """Apply the S3A settings to the session's Hadoop configuration."""
+    """Apply the S3A settings to the session and to the context, whose own
+    settings checkpoints use."""
+    context = spark.sparkContext._jsc.hadoopConfiguration()
     for key, value in hadoop_options(cfg).items():
         spark.conf.set(key, value)
+        context.set(key, value)
 
 
 def store_uri(cfg: StoreConfig, folder: str, scheme: str = "s3a") -> str:

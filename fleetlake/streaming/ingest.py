@@ -1,16 +1,15 @@
 """The ingest stream: topic messages to clean events and one-minute averages.
 
 One cleaned stream feeds two independent queries, each with its own
-checkpoint: a stateless query appends every clean event to Parquet however
-late it is, and a stateful query appends each one-minute window's average
-per device type once the watermark (newest clean event time minus two
+checkpoint: a stateless query adds every clean event to the event store,
+however late it is, and a stateful query appends each one-minute window's
+average per device type once the watermark (newest clean event time minus two
 minutes) passes the window's end, then frees its state. Rows arriving for a
 window that was already written are dropped from the averages but still
 reach the clean events.
 
-Both file sinks commit through their own log, so readers only see files of
-committed micro-batches, and a restart on the same checkpoints neither
-loses nor repeats rows.
+Readers only see committed micro-batches, and a restart on the same
+checkpoints neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ from fleetlake.operators.cleaning import clean_events, clean_messages
 from fleetlake.operators.windows import stream_watermark, tumbling_window, window_average
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
 from fleetlake.session import shuffle_partitions
-from fleetlake.sources.files import append_once, text_stream
+from fleetlake.sources.event_store import add_part, read_store
+from fleetlake.sources.files import text_stream
 
 TRIGGER = "20 seconds"
 WATERMARK_DELAY = "2 minutes"
@@ -69,25 +69,18 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def start_clean_sink(
-    clean: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER, by_date: bool = False
-) -> StreamingQuery:
-    """Append every clean event to Parquet at ``path``.
+def start_clean_sink(clean: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
+    """Add every clean event to the event store at ``path``.
 
-    With ``by_date`` the files go to folders by ``event_date`` (the UTC day
-    of the event time), so a report over some days reads only theirs.
+    Each micro-batch is a part named by its query (checkpoint) and number, so a
+    retried one adds nothing. Batch jobs may write to the same store.
     """
-    if by_date:
-        clean = clean.withColumn("event_date", F.to_date("event_time"))
-    writer = (
-        clean.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if by_date:
-        writer = writer.partitionBy("event_date")
-    return _trigger(writer, trigger).start()
+    query = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add_part(batch, path, f"stream-{query}-{batch_id:09d}")
+
+    return _trigger(clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_window_sink(
@@ -117,7 +110,6 @@ def start_ingest(
     paths: IngestPaths,
     trigger: str | None = TRIGGER,
     delay: str = WATERMARK_DELAY,
-    by_date: bool = False,
     state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both ingest queries on one message stream.
@@ -125,10 +117,9 @@ def start_ingest(
     ``trigger`` is a processing-time interval, or None to drain what is
     available now and stop (for finite input and catch-up runs). Each query
     reads the source on its own and resumes from its own checkpoint.
-    ``by_date`` partitions the clean events by UTC event date.
     """
     clean = clean_stream(messages)
-    events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger, by_date)
+    events_q = start_clean_sink(clean, paths.events, paths.events_checkpoint, trigger)
     averages_q = start_window_sink(
         minute_average_stream(clean, delay), paths.averages, paths.averages_checkpoint, trigger, state_partitions
     )
@@ -149,7 +140,6 @@ def run_ingest(
     messages: DataFrame,
     paths: IngestPaths,
     trigger: str = TRIGGER,
-    by_date: bool = False,
     state_partitions: int | None = None,
 ) -> None:
     """Long-running ingest: start both queries and block until either ends
@@ -255,20 +245,6 @@ def read_late_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def append_stream_to_store(clean: DataFrame, store_path: str, checkpoint: str, trigger: str | None = TRIGGER) -> StreamingQuery:
-    """Append each micro-batch of clean events to an existing Parquet store
-    folder; a retried micro-batch is recognised by its query (checkpoint)
-    and id and not appended twice."""
-    query_tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch.select(*CLEAN_EVENT_COLUMNS), store_path, f"stream-{query_tag}-batch-{batch_id}")
-
-    writer = clean.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 def ingest_then_report(
     spark: SparkSession,
     messages: DataFrame,
@@ -282,6 +258,6 @@ def ingest_then_report(
     written report."""
     from fleetlake.plans.report import daily_p95_report, write_report
 
-    await_all([append_stream_to_store(clean_stream(messages), store_path, checkpoint, trigger=None)])
-    history = spark.read.parquet(store_path)
+    await_all([start_clean_sink(clean_stream(messages), store_path, checkpoint, trigger=None)])
+    history = read_store(spark, store_path)
     return write_report(daily_p95_report(history, min_events=min_events), report_path)

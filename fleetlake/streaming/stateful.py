@@ -2,15 +2,14 @@
 reading per device, and de-duplication of repeated sends.
 
 State lives in each query's checkpoint (Spark's state store), so a restart
-resumes the counts and the set of seen ids. Results that are a table rather
-than a log (counts, last seen) are written as a snapshot on every
-micro-batch through ``foreachBatch``; rewriting the snapshot is idempotent,
-so a retried micro-batch leaves the same result.
+resumes the counts and the set of seen ids. The results are tables whose
+rows change: each micro-batch writes the groups that it changed, and readers
+take the newest row of each group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,94 +58,71 @@ def last_seen(clean_with_position: DataFrame) -> DataFrame:
     )
 
 
-def start_snapshot(
+def start_table(
     table: DataFrame,
     path: str,
     checkpoint: str,
     trigger: str | None = "20 seconds",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run an aggregate stream in complete mode, replacing the Parquet
-    snapshot at ``path`` with the full result after every micro-batch.
-    ``state_partitions`` sets the state width at first start."""
+    """Keep the result of an aggregate stream as a table at ``path``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Each micro-batch writes only the groups that it changed, to a folder
+    ``batch=<id>`` of its own, which a retry replaces. ``read_table_of`` finds
+    the newest state of each group. ``state_partitions`` sets the state width at
+    first start.
+    """
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = table.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = table.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     with shuffle_partitions(table.sparkSession, state_partitions):
         return writer.start()
 
 
+def read_table_of(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The table that ``start_table`` keeps at ``path``: the newest row of each
+    group of ``keys``."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c != "batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_row"))
+    return newest.select("_row.*")
+
+
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "broker_time"]
 ARRIVAL_ORDER = ["broker_time", "msg_partition", "msg_offset"]
 FIRST_ARRIVAL_COLUMNS = ["msg_partition", "msg_offset", *CLEAN_EVENT_COLUMNS]
 
 
-def first_arrival_state(clean_with_position: DataFrame) -> DataFrame:
-    """Per event id, its earliest row so far and the trigger times of the
-    micro-batches that first and last saw it.
-
-    Rows with a null id are grouped by their message position instead, so
-    each is its own group and always passes. The earliest row is the
-    minimum of a struct led by (broker time, partition, offset); it is a
-    partial aggregate, so even an id reused by many rows is combined in each
-    task before the shuffle. ``current_timestamp`` is the micro-batch's
-    trigger time, fixed in the offset log, so a retried batch sees the same.
-    """
-    no_id = F.col("event_id").isNull()
-    earliest = F.min(F.struct(*ARRIVAL_ORDER, *[c for c in FIRST_ARRIVAL_COLUMNS if c not in ARRIVAL_ORDER]))
-    stamped = clean_with_position.withColumn("_seen_at", F.current_timestamp())
-    return stamped.groupBy(
-        "event_id",
-        F.when(no_id, F.col("msg_partition")).alias("_p"),
-        F.when(no_id, F.col("msg_offset")).alias("_o"),
-    ).agg(
-        earliest.alias("_first"),
-        F.min("_seen_at").alias("_first_batch"),
-        F.max("_seen_at").alias("_last_batch"),
-    )
-
+# What tells one event from another: its id or, without one, its message.
+ARRIVAL_KEYS = ["event_id", "_partition", "_offset"]
 
-def new_first_arrivals(updated: DataFrame) -> DataFrame:
-    """Of the groups a micro-batch updated, the ids it saw for the first
-    time, as their earliest clean row."""
-    return updated.where(F.col("_first_batch") == F.col("_last_batch")).select(
-        *[F.col(f"_first.{c}").alias(c) for c in FIRST_ARRIVAL_COLUMNS]
-    )
 
+def first_arrivals(clean_with_position: DataFrame) -> DataFrame:
+    """The row of the earliest message of each event id.
 
-def start_first_arrivals(
-    clean_with_position: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: str | None = "20 seconds",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Append each id's first arrival to Parquet under ``path``.
-
-    Each micro-batch writes its own ``batch=<id>`` folder, replacing it if
-    the batch is retried, so a restart never repeats rows.
+    Rows without an id are told apart by their message position, so all of
+    them stay. The earliest row is the minimum of a struct led by (broker time,
+    partition, offset). This is a partial aggregate, so even an id reused by
+    many rows is combined in each task before the shuffle.
     """
-
-    def write(updated: DataFrame, batch_id: int) -> None:
-        new_first_arrivals(updated).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    writer = (
-        first_arrival_state(clean_with_position)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+    no_id = F.col("event_id").isNull()
+    others = [c for c in FIRST_ARRIVAL_COLUMNS if c not in [*ARRIVAL_ORDER, "event_id"]]
+    return (
+        clean_with_position.groupBy(
+            "event_id", F.when(no_id, F.col("msg_partition")).alias("_partition"), F.when(no_id, F.col("msg_offset")).alias("_offset")
+        )
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("_first"))
+        .select(*ARRIVAL_KEYS, *[F.col(f"_first.{c}").alias(c) for c in FIRST_ARRIVAL_COLUMNS if c != "event_id"])
     )
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    with shuffle_partitions(clean_with_position.sparkSession, state_partitions):
-        return writer.start()
 
 
-def read_first_arrivals(spark, path: str) -> DataFrame:
-    """The de-duplicated events written by ``start_first_arrivals``."""
-    return spark.read.parquet(path).drop("batch")
+def read_first_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The de-duplicated events that a table of ``first_arrivals`` holds now. If
+    an earlier message came in a later micro-batch, it has taken the place."""
+    return read_table_of(spark, path, ARRIVAL_KEYS).select(*FIRST_ARRIVAL_COLUMNS)
 
 
 def start_append(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = "20 seconds", partition_by: list[str] | None = None) -> StreamingQuery:

@@ -8,6 +8,7 @@ DEVICE_MESSAGES = "device_messages"
 EVENT_STORE = "event_store"
 LEGACY_EVENTS = "legacy_events"
 MINUTE_AVERAGES = "minute_averages"
+DEVICE_REGISTRY = "device_registry"
 
 
 def table_path(folder: str, name: str) -> str:

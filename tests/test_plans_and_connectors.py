@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlake.__main__ import main
 from fleetlake.plans import messages, report
 from fleetlake.sources import kafka, object_store
+from fleetlake.sources.event_store import read_store
 from fleetlake.streaming.ingest import IngestPaths
 from fleetlake.tables import read_table
 
@@ -50,7 +52,7 @@ def test_stream_windows_are_the_closed_batch_windows(spark, sf001, scratch):
     held = withheld_windows(clean)
     assert streamed.unionByName(held).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.unionByName(held)).count() == 0
-    assert spark.read.parquet(paths.events).exceptAll(clean).count() == 0
+    assert read_store(spark, paths.events).exceptAll(clean).count() == 0
 
 
 def test_kafka_options():
@@ -82,6 +84,19 @@ def test_object_store_settings_hide_keys():
         object_store.config_from_env({})
 
 
+def test_object_store_settings_reach_the_context(spark):
+    # Credentials made up for the test.
+    object_store.configure(spark, object_store.StoreConfig("http://store:9000", "ak", "sk", "b"))
+    assert spark.sparkContext._jsc.hadoopConfiguration().get("fs.s3a.endpoint") == "http://store:9000"
+
+
+def test_publish_command_names_the_missing_connector(spark, sf001):
+    with pytest.raises(kafka.MissingConnectorError, match="spark-sql-kafka"):
+        main(["publish", "--events", f"{sf001}/event_store.parquet", "--servers", "localhost:1"])
+    with pytest.raises(kafka.MissingConnectorError, match="spark-sql-kafka"):
+        main(["republish", "--to-topic", "clean", "--checkpoint", "unused", "--servers", "localhost:1"])
+
+
 def test_missing_s3a_connector_is_named(spark):
     df = spark.range(1)
     with pytest.raises(object_store.MissingConnectorError, match="hadoop-aws"):
@@ -94,8 +109,6 @@ def test_kafka_batch_bounds():
 
 
 def test_clean_sink_by_date_prunes(spark, sf001, scratch):
-    import os
-
     from pyspark.sql import functions as F
 
     from fleetlake.plans.report import daily_p95_report_for_dates
@@ -105,9 +118,8 @@ def test_clean_sink_by_date_prunes(spark, sf001, scratch):
 
     paths = IngestPaths.under(scratch)
     stream = parquet_stream(spark, sf001, MESSAGE_SCHEMA, file_glob="device_messages.parquet")
-    await_all(start_ingest(stream, paths, trigger=None, by_date=True))
-    assert any(d.startswith("event_date=") for d in os.listdir(paths.events))
-    stored = spark.read.parquet(paths.events)
+    await_all(start_ingest(stream, paths, trigger=None))
+    stored = read_store(spark, paths.events, with_date=True)
     assert stored.count() == messages.clean_events_batch(read_table(spark, sf001, "device_messages")).count()
     one_week = daily_p95_report_for_dates(stored, "2026-03-02", "2026-03-08", min_events=1)
     plan = _plan(one_week)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import store, store_views
 from fleetlake.plans.messages import unknown_payload_keys
+from fleetlake.sources.event_store import add_part, read_store
 from fleetlake.tables import read_table
 
 SCHEMA = (
@@ -46,13 +48,13 @@ def test_partition_compact_backfill(spark, scratch, sf0001):
     events = read_table(spark, sf0001, "event_store")
     dated = store.partition_event_store_by_date(spark, events, f"{scratch}/dated")
     assert dated.count() == events.count()
-    assert all(d.startswith("event_date=") for d in os.listdir(f"{scratch}/dated") if not d.startswith(("_", ".")))
+    assert all(d.startswith("event_date=") for d in os.listdir(f"{scratch}/dated/part=by-date") if not d.startswith(("_", ".")))
     one_day = dated.where(F.col("event_date") == F.lit(dt.date(2026, 2, 10)))
     assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
     compacted = store.compact_event_store(spark, events, f"{scratch}/compact")
     assert compacted.exceptAll(events).count() == 0 and events.exceptAll(compacted).count() == 0
     path = f"{scratch}/store"
-    events.write.parquet(path)
+    add_part(events, path, "history")
     legacy = read_table(spark, sf0001, "legacy_events")
     once = store.backfill_legacy_into_store(spark, legacy, path).count()
     twice = store.backfill_legacy_into_store(spark, legacy, path).count()
@@ -74,7 +76,7 @@ def test_busy_days_are_split_into_bounded_files(spark, scratch, sf001):
     assert dated.count() == events.count()
     per_day = {r.event_date: r.c for r in dated.groupBy("event_date").agg(F.count(F.lit(1)).alias("c")).collect()}
     for day, rows in per_day.items():
-        folder = f"{out}/event_date={day.isoformat()}"
+        folder = f"{out}/part=by-date/event_date={day.isoformat()}"
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert len(files) >= -(-rows // 100)
         assert all(pq_rows(f"{folder}/{f}") <= 100 for f in files)
@@ -84,3 +86,21 @@ def pq_rows(path: str) -> int:
     import pyarrow.parquet as pq
 
     return pq.ParquetFile(path).metadata.num_rows
+
+
+def test_plain_folders_are_read_but_not_added_to(spark, scratch):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    df.write.parquet(f"{scratch}/plain")
+    assert read_store(spark, f"{scratch}/plain").count() == 6
+    with pytest.raises(ValueError):
+        add_part(df, f"{scratch}/plain", "more")
+    assert read_store(spark, f"{scratch}/plain").count() == 6
+
+
+def test_unfinished_parts_are_not_seen(spark, scratch):
+    df, path = spark.createDataFrame(_rows(), SCHEMA), f"{scratch}/store"
+    assert add_part(df, path, "a") and not add_part(df, path, "a")
+    df.withColumn("event_date", F.to_date("event_time")).write.parquet(f"{path}/part=broken")
+    assert read_store(spark, path).count() == 6
+    assert add_part(df.where("event_id = 'b'"), path, "broken")
+    assert read_store(spark, path).count() == 7

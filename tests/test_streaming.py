@@ -87,12 +87,22 @@ def test_first_arrivals_and_state(spark, scratch):
     spark.createDataFrame(_messages(spark), MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
     stream = parquet_stream(spark, folder, MESSAGE_SCHEMA)
     clean = ingest.clean_messages(stream, keep=stateful.POSITION_COLUMNS)
-    ingest.await_all([stateful.start_first_arrivals(clean, f"{scratch}/dedup", f"{scratch}/cp1", trigger=None)])
+    ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), f"{scratch}/dedup", f"{scratch}/cp1", trigger=None)])
     got = sorted((r.msg_partition, r.msg_offset) for r in stateful.read_first_arrivals(spark, f"{scratch}/dedup").collect())
     assert got == [(0, 10), (0, 12), (0, 13), (1, 4), (1, 5)]
-    ingest.await_all([stateful.start_snapshot(stateful.last_seen(clean), f"{scratch}/last", f"{scratch}/cp2", trigger=None)])
-    last = sorted((r.device_id, r.last_value, r.events) for r in spark.read.parquet(f"{scratch}/last").collect())
+    ingest.await_all([stateful.start_table(stateful.last_seen(clean), f"{scratch}/last", f"{scratch}/cp2", trigger=None)])
+    last = sorted((r.device_id, r.last_value, r.events) for r in stateful.read_table_of(spark, f"{scratch}/last", ["device_id"]).collect())
     assert last == [("d1", 7.0, 4), ("d2", 8.0, 3)]
     counts = stateful.daily_event_counts(ingest.clean_stream(stream))
-    ingest.await_all([stateful.start_snapshot(counts, f"{scratch}/counts", f"{scratch}/cp3", trigger=None)])
-    assert [(r.events, r.ids) for r in spark.read.parquet(f"{scratch}/counts").collect()] == [(7, 3)]
+    ingest.await_all([stateful.start_table(counts, f"{scratch}/counts", f"{scratch}/cp3", trigger=None)])
+    assert [(r.events, r.ids) for r in stateful.read_table_of(spark, f"{scratch}/counts", ["device_type", "event_date"]).collect()] == [(7, 3)]
+
+
+def test_earlier_message_in_a_later_batch_takes_the_place(spark, scratch):
+    folder, rows = f"{scratch}/msgs", _messages(spark)
+    for batch in (rows[2:], rows[:2]):
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        clean = ingest.clean_messages(parquet_stream(spark, folder, MESSAGE_SCHEMA), keep=stateful.POSITION_COLUMNS)
+        ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), f"{scratch}/dedup", f"{scratch}/cp", trigger=None)])
+    got = sorted((r.msg_partition, r.msg_offset) for r in stateful.read_first_arrivals(spark, f"{scratch}/dedup").collect())
+    assert got == [(0, 10), (0, 12), (0, 13), (1, 4), (1, 5)]
