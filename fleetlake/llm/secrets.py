@@ -16,16 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key reaches to the END line of its kind. If another block begins first or the
+# text ends, it holds the lines of base64 that follow; the last may be short.
+# Line breaks may be escaped, as in JSON, or blanks.
+_BREAK = r"(?:\s|\\[nr])"
+PRIVATE_KEY = (
+    r"-----BEGIN ((?:[A-Z]+ )?)PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++(?:(?:Proc-Type|DEK-Info): [^\r\n\\]*+|[A-Za-z0-9+/=]{{16,}}+))*+"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\x20\t]*(?:[\r\n\\\"']|\Z)))?)"
+)
 # Kind, pattern, the group whose length counts, and its least length. The
 # first three kinds are the base ones. Changed rules need a new version.
 RULES = (
     ("assign", r"(?ai:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", 0, 0),
+    ("private_key", PRIVATE_KEY, 0, 0),
 )
 BASE_KINDS = ("assign", "access", "hex")
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 LEDGER_SCHEMA = "blob string, rules string, kinds array<string>, starts array<int>, ends array<int>"
 
 
