@@ -46,24 +46,23 @@ class Tree:
 
 
 def fit_tree(points: np.ndarray, leaf_points: int, rng: np.random.Generator) -> Tree:
-    """A tree over ``points`` with leaves of at most ``leaf_points`` of them,
-    where they can be told apart."""
+    """A tree over the distinct ones of ``points`` with leaves of at most
+    ``leaf_points`` of them."""
+    points = np.unique(points, axis=0)
     nodes, todo = [], [np.arange(len(points))]
     while len(nodes) < len(todo):
         own = todo[len(nodes)]
-        direction, sides = np.zeros(points.shape[1]), None
-        if len(own) > leaf_points:
-            a, b = rng.choice(own, 2, replace=False)
-            direction = points[a] - points[b]
-            at = points[own] @ direction
-            median = float(np.median(at))
-            if (at > median).any():
-                sides = own[at <= median], own[at > median]
-        if sides is None:
-            nodes.append((direction, 0.0, len(nodes), -1))
-        else:
-            nodes.append((direction, median, len(todo), len(todo) + 1))
-            todo += sides
+        if len(own) <= leaf_points:
+            nodes.append((np.zeros(points.shape[1]), 0.0, len(nodes), -1))
+            continue
+        a, b = rng.choice(own, 2, replace=False)
+        direction = points[a] - points[b]
+        at = points[own] @ direction
+        median = np.median(at)
+        if not (at > median).any():  # many lie farthest out together
+            median = at[at < median].max()
+        nodes.append((direction, float(median), len(todo), len(todo) + 1))
+        todo += own[at <= median], own[at > median]
     return Tree(*[np.array(column) for column in zip(*nodes)])
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm.neighbours import nearest
+from fleetlake.llm.neighbours import fit_tree, leaves_of, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, id string, vector int"
 
@@ -47,3 +47,16 @@ def test_rows_that_take_no_part(spark):
     docs = spark.createDataFrame([(*r, "", 0) for r in rows], SCHEMA)
     assert sorted((r.query_id, r.vec_id, r.score) for r in nearest(docs).collect()) == [(0, 5, 1.0), (5, 0, 1.0)]
     assert nearest(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("case", ["copies", "farthest"])
+def test_leaves_stay_small_among_equal_points(case):
+    rng = np.random.default_rng(7)
+    points = rng.normal(size=(4000, 8))
+    if case == "copies":
+        points[::3] = points[0]
+    else:  # distinct points, most of them at one end of many directions
+        points = np.unique(rng.random((4000, 16)) < 0.05, axis=0).astype(float)
+    distinct = np.unique(points, axis=0)
+    for _ in range(8):
+        assert np.bincount(leaves_of(fit_tree(points, 50, rng), distinct)).max() <= 60
