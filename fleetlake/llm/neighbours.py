@@ -2,10 +2,14 @@
 random-projection trees.
 
 Each inner node of a tree divides vectors by a random direction at the median.
-The trees are fitted on a bounded sample; every vector is then filed under one
-leaf of each tree. A query walks all trees through one priority queue, nearest
-cells first, and visits a fixed number of leaves. Vectors met there are ranked
-by their exact inner product.
+The trees are fitted on a bounded sample of distinct vectors; every vector is
+then filed under one leaf of each tree. A query visits the leaves of all trees
+in one order, nearest cells first. Vectors met there are ranked by their exact
+inner product.
+
+How many leaves must be visited depends on the vectors and their number. It is
+measured: some queries are compared with every vector, and as many leaves are
+visited as hold the wanted share of their true neighbours.
 
 Inner products depend on lengths, so vectors are scaled into the unit ball and
 given one more component that puts them on its surface. Nearest by angle is
@@ -14,7 +18,6 @@ then largest by inner product.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,12 +27,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetlake.llm.shingles import mixed
 from fleetlake.llm.stored import stored
 
 TREES = 8
 LEAF_ROWS = 512
-VISITS = 160
+# Leaves of a tree; those of larger tables hold more rows instead, as each query
+# is sent to every leaf that it visits.
+LEAVES = 256
+# Rows of a leaf that one task scores; larger leaves are cut into blocks.
+CELL_ROWS = 16_384
 SAMPLE_ROWS = 50_000
+# Share of the true neighbours to find, and the queries that it is measured on.
+RECALL = 0.95
+MEASURED_QUERIES = 100
 # Queries scored at a time within a leaf.
 BLOCK_ROWS = 1024
 
@@ -76,20 +87,33 @@ def leaves_of(tree: Tree, points: np.ndarray) -> np.ndarray:
     return node
 
 
-def visited_leaves(forest: list[Tree], point: np.ndarray, visits: int) -> list[tuple[int, int]]:
-    """The (tree, leaf) pairs that a query visits, nearest cells first."""
-    sides = [tree.directions @ point - tree.medians for tree in forest]
-    queue, found = [(-np.inf, number, 0) for number in range(len(forest))], []
-    while queue and len(found) < visits:
-        far, number, node = heapq.heappop(queue)
-        tree = forest[number]
-        while tree.right[node] >= 0:
-            side = sides[number][node]
-            near, other = (tree.right, tree.left) if side > 0 else (tree.left, tree.right)
-            heapq.heappush(queue, (max(far, abs(side)), number, int(other[node])))
-            node = int(near[node])
-        found.append((number, node))
-    return found
+def leaf_distances(tree: Tree, points: np.ndarray) -> np.ndarray:
+    """How far each node's cell is from each point: the largest distance to a
+    plane that lies between them."""
+    sides = tree.directions @ points.T - tree.medians[:, None]
+    far = np.zeros(sides.shape)
+    for node in np.flatnonzero(tree.right >= 0):
+        far[tree.left[node]] = np.maximum(far[node], sides[node])
+        far[tree.right[node]] = np.maximum(far[node], -sides[node])
+    return far
+
+
+class Forest:
+    """Trees whose nodes are numbered through; leaves are named by that number."""
+
+    def __init__(self, trees: list[Tree]):
+        self.trees = trees
+        self.first = np.cumsum([0, *[len(tree.left) for tree in trees]])
+        self.leaves = np.flatnonzero(np.concatenate([tree.right for tree in trees]) < 0)
+
+    def own_leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of each point (columns) in each tree (rows)."""
+        return np.array([first + leaves_of(tree, points) for first, tree in zip(self.first, self.trees)])
+
+    def nearest_leaves(self, points: np.ndarray) -> np.ndarray:
+        """All leaves in the order in which each point (rows) visits them."""
+        far = np.concatenate([leaf_distances(tree, points) for tree in self.trees])[self.leaves]
+        return self.leaves[np.argsort(far.T, axis=1, kind="stable")]
 
 
 def _on_sphere(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -140,50 +164,82 @@ def nearest(
     id_column: str = "vec_id",
     column: str = "embedding",
     trees: int = TREES,
-    leaf_rows: int = LEAF_ROWS,
-    visits: int = VISITS,
+    leaf_rows: int | None = None,
+    visits: int | None = None,
     sample_rows: int = SAMPLE_ROWS,
+    recall: float = RECALL,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, the inner product in double precision.
 
     ``is_query`` is a condition on ``id`` that picks the queries (default:
     all); every other row is a candidate. Ties go to smaller ids. The trees are
-    fitted on at most ``sample_rows`` vectors, but hold every one. More
-    ``visits`` find more of the true neighbours. Vectors that cannot be
-    compared take no part (see ``usable``); an empty table gives no rows.
+    fitted on at most ``sample_rows`` vectors, but hold every one. Each query
+    visits as many leaves as the share ``recall`` of the true neighbours needs,
+    or ``visits`` if given. Vectors that cannot be compared take no part (see
+    ``usable``); an empty table gives no rows.
     """
     rows = stored(usable(vectors, id_column, column), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    count, longest = rows.agg(F.count("*"), F.max(length)).first()
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
+    longest = rows.agg(F.max(length)).first()[0]
+    kind = rows.schema["vector"].dataType.simpleString()
+    schema = f"cell long, id long, vector {kind}"
+    rows = rows.withColumn("id", F.col("id").cast("long"))
+    # Of equal vectors, only those with the smallest ids can be among the k
+    # nearest of any query (itself left out).
+    same = Window.partitionBy("vector").orderBy("id")
+    candidates = stored(rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1), "candidates")
+    distinct = candidates.where("n = 1")
+    count = distinct.count()
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     rng = np.random.default_rng(0)
     points = _on_sphere(_matrix(sample["vector"]), longest) if count else np.zeros((1, 1))
-    leaf_points = max(2, leaf_rows * len(points) // max(1, count))
-    forest = rows.sparkSession.sparkContext.broadcast([fit_tree(points, leaf_points, rng) for _ in range(trees)])
+    leaf_points = max(2, (leaf_rows or max(LEAF_ROWS, count // LEAVES)) * len(points) // max(1, count))
+    context = rows.sparkSession.sparkContext
+    forest = context.broadcast(Forest([fit_tree(points, leaf_points, rng) for _ in range(trees)]))
+    queries = rows if is_query is None else rows.where(is_query)
+
+    def unit(block: np.ndarray) -> np.ndarray:
+        """Queries on the sphere; their length does not matter."""
+        return np.column_stack([block / np.sqrt((block**2).sum(axis=1, keepdims=True)), np.zeros(len(block))])
 
-    def file_under(cells_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
-        """Rows repeated for each cell (tree and leaf) that ``cells_of`` names."""
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leaf, held = np.unique(forest.value.own_leaves(_on_sphere(_matrix(batch.column("vector")), longest)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(held)], ["leaf", "held"])
+
+    # Blocks of each leaf.
+    blocks = np.ones(forest.value.first[-1], np.int64)
+    for leaf, held in candidates.select("vector").mapInArrow(sizes, "leaf long, held long").groupBy("leaf").agg(F.sum("held")).collect():
+        blocks[leaf] = -(-held // CELL_ROWS)
+
+    def file_under(cells_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]):
+        """Rows repeated for each cell (leaf and block) that ``cells_of`` names."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, BLOCK_ROWS):
                     part = batch.slice(start, BLOCK_ROWS)
-                    row, cell = cells_of(_matrix(part.column("vector")))
-                    taken = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), *taken.columns], ["cell", "id", "vector"])
+                    row, cell = cells_of(part)
+                    # Queries with many cells leave in several batches.
+                    for at in range(0, len(row), 64 * BLOCK_ROWS):
+                        taken = part.take(pa.array(row[at : at + 64 * BLOCK_ROWS]))
+                        yield pa.RecordBatch.from_arrays([pa.array(cell[at : at + 64 * BLOCK_ROWS], pa.int64()), *taken.columns], ["cell", "id", "vector"])
 
         return run
 
-    def own_cells(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        on = _on_sphere(block, longest)
-        cells = [(number << 32) + leaves_of(tree, on) for number, tree in enumerate(forest.value)]
-        return np.tile(np.arange(len(block)), len(cells)), np.concatenate(cells)
+    def own_cells(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        leaves = forest.value.own_leaves(_on_sphere(_matrix(part.column("vector")), longest))
+        dealt = mixed(part.column("id").to_numpy().view(np.uint64)) >> np.uint64(32)
+        return np.tile(np.arange(part.num_rows), len(leaves)), ((leaves << 32) + dealt.astype(np.int64) % blocks[leaves]).ravel()
 
-    def visited_cells(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unit = block / np.sqrt((block**2).sum(axis=1, keepdims=True))
-        found = [visited_leaves(forest.value, np.append(query, 0.0), visits) for query in unit]
-        return np.repeat(np.arange(len(block)), list(map(len, found))), np.array([(t << 32) + leaf for own in found for t, leaf in own])
+    def visited_cells(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        leaves = forest.value.nearest_leaves(unit(_matrix(part.column("vector"))))[:, :visits]
+        row, leaf = np.repeat(np.arange(len(leaves)), leaves.shape[1]), leaves.ravel()
+        copies = blocks[leaf]
+        block = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        return np.repeat(row, copies), (np.repeat(leaf, copies) << 32) + block
 
     def score(held: pa.Table, asking: pa.Table) -> pa.Table:
         out = []
@@ -202,22 +258,40 @@ def nearest(
             }
         )
 
-    kind = rows.schema["vector"].dataType.simpleString()
-    schema = f"cell long, id long, vector {kind}"
-    rows = rows.withColumn("id", F.col("id").cast("long"))
-    # Of equal vectors, only those with the smallest ids can be among the k
-    # nearest of any query (itself left out).
-    same = Window.partitionBy("vector").orderBy("id")
-    candidates = rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n")
-    queries = rows if is_query is None else rows.where(is_query)
-    held = candidates.mapInArrow(file_under(own_cells), schema).groupBy("cell")
-    asking = queries.mapInArrow(file_under(visited_cells), schema).groupBy("cell")
-    found = held.cogroup(asking).applyInArrow(score, "query_id long, ids array<long>, scores array<double>")
-    # At most ``visits`` short lists meet for each query.
-    pairs = F.transform(F.arrays_zip("ids", "scores"), lambda p: F.struct((-p["scores"]).alias("down"), p["ids"].alias("vec_id")))
-    merged = found.select("query_id", pairs.alias("pairs")).groupBy("query_id").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
-    # A vector is found at most once in each tree.
-    top = F.slice(F.array_distinct(F.slice(F.array_sort("pairs"), 1, k * trees)), 1, k)
-    return merged.select("query_id", F.posexplode(top).alias("at", "pair")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "pair.vec_id", (-F.col("pair.down")).alias("score")
-    )
+    def best(found: DataFrame) -> DataFrame:
+        """The ``k`` best of the short lists that were found for each query."""
+        pairs = F.transform(F.arrays_zip("ids", "scores"), lambda p: F.struct((-p["scores"]).alias("down"), p["ids"].alias("vec_id")))
+        merged = found.select("query_id", pairs.alias("pairs")).groupBy("query_id").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+        # A vector is found at most once in each tree.
+        top = F.slice(F.array_distinct(F.slice(F.array_sort("pairs"), 1, k * trees)), 1, k)
+        return merged.select("query_id", F.posexplode(top).alias("at", "pair")).select(
+            "query_id", (F.col("at") + 1).alias("rank"), "pair.vec_id", (-F.col("pair.down")).alias("score")
+        )
+
+    lists = "query_id long, ids array<long>, scores array<double>"
+
+    def needed_visits() -> int:
+        """Leaves to visit for the wanted share of some queries' true neighbours."""
+        asked = queries.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(MEASURED_QUERIES).select("id", "vector").toArrow()
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from score(pa.Table.from_batches([batch]), asked).to_batches()
+
+        true = best(candidates.select("id", "vector").mapInArrow(compare, lists)).select("query_id", "vec_id").toArrow()
+        if not true.num_rows:
+            return 1
+        near = candidates.where(F.col("id").isin(true["vec_id"].unique().to_pylist())).select("id", "vector").toArrow()
+        leaves = dict(zip(near["id"].to_pylist(), forest.value.own_leaves(_on_sphere(_matrix(near["vector"]), longest)).T))
+        # The place of every leaf in the order of each query.
+        order = forest.value.nearest_leaves(unit(_matrix(asked["vector"])))
+        place = np.zeros((len(order), len(blocks)), np.int64)
+        np.put_along_axis(place, order, np.arange(order.shape[1])[None, :], axis=1)
+        row = {query: at for at, query in enumerate(asked["id"].to_pylist())}
+        first = [place[row[query], leaves[vector]].min() for query, vector in zip(true["query_id"].to_pylist(), true["vec_id"].to_pylist())]
+        return int(np.quantile(first, recall, method="higher")) + 1
+
+    visits = visits or needed_visits()
+    held = candidates.select("id", "vector").mapInArrow(file_under(own_cells), schema).groupBy("cell")
+    asking = queries.select("id", "vector").mapInArrow(file_under(visited_cells), schema).groupBy("cell")
+    return best(held.cogroup(asking).applyInArrow(score, lists))

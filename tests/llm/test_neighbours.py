@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.llm import neighbours
 from fleetlake.llm.neighbours import fit_tree, leaves_of, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, id string, vector int"
@@ -49,6 +50,18 @@ def test_rows_that_take_no_part(spark):
     assert nearest(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("leaf_rows, cell_rows", [(10, 16_384), (200, 30)])
+def test_visits_follow_from_the_wanted_recall(spark, monkeypatch, leaf_rows, cell_rows):
+    """With leaves this small, a fixed number of visits misses most neighbours."""
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    data = np.random.default_rng(6).normal(size=(6000, 32)).astype(np.float32)
+    vectors = {i: v.astype(float) for i, v in enumerate(data)}
+    docs = spark.createDataFrame([(i, v.tolist(), "x", 1) for i, v in enumerate(data)], SCHEMA).repartition(5)
+    got = {(r.query_id, r.vec_id) for r in nearest(docs, F.col("id") % 60 == 0, k=10, leaf_rows=leaf_rows).collect()}
+    want = {(query, i) for query in range(0, 6000, 60) for i, _ in brute(vectors, query, 10)}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("case", ["copies", "farthest"])
 def test_leaves_stay_small_among_equal_points(case):
     rng = np.random.default_rng(7)
