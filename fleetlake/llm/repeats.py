@@ -13,7 +13,9 @@ bucket at a time:
   digest, and buckets with one surrounding hold no repeats.
 - In the buckets that are left, the surroundings are ranked, the bytes from the
   sampled position on in one order and those before it in another. Two strings
-  are equal if the ranks agree on both sides as far as the strings reach.
+    if the ranks agree on both sides as far as the strings reach.
+- A bucket too large for one task, as that of a common phrase, is not ranked.
+  Its strings are dealt out one by one, by a digest of all their bytes.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ LENGTH = 100
 GRAM = 32
 # Surroundings that one task ranks at a time.
 TASK_ROWS = 150_000
+# Strings of large buckets that are compared before they are dealt out.
+BLOCK_STRINGS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -130,6 +134,21 @@ def _later_copies(ids: np.ndarray, hashes: np.ndarray, places: np.ndarray, bucke
     return order[(ids[order] != ids[first]) | (hashes[order] != hashes[first]) | (places[order] != places[first])]
 
 
+def dealt_strings(strings: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+    """Strings given by id, hash, start and digest, to be compared by ``key``.
+
+    Those that occur earlier among ``strings`` are ``sure`` to be repeats and get
+    a key of their own, so that no key grows with every copy.
+    """
+    first: dict[bytes, tuple] = {}
+    for *at, digest in strings:
+        first[digest] = min(first.get(digest, tuple(at)), tuple(at))
+    sure = [tuple(at) != first[digest] for *at, digest in strings]
+    keys = [b"%d %d %d" % tuple(at) if known else digest for (*at, digest), known in zip(strings, sure)]
+    columns = [pa.array([s[i] for s in strings], pa.int64()) for i in range(3)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(keys, pa.binary()), pa.array(sure, pa.bool_())], ["id", "hash", "start", "key", "sure"])
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     earlier: in a document with a smaller ``doc_id``, or earlier in the same one.
@@ -177,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
             for row in range(batch.num_rows):
                 marks = batch.column("marks")[row].values
                 place, bucket = marks.field("place").to_numpy(), marks.field("bucket").to_numpy()
-                open_ = ~marks.field("whole").to_numpy(zero_copy_only=False)
+                open_ = ~marks.field("whole").to_numpy(zero_copy_only=False) & ~np.isin(bucket, large)
                 if not open_.any():
                     continue
                 place, bucket = place[open_], bucket[open_]
@@ -187,6 +206,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
                 key = batch.select(["id", "hash"]).take(pa.array(np.full(len(parts), row)))
                 yield pa.RecordBatch.from_arrays([*key.columns, pa.array(place), pa.array(bucket), pa.array(parts, pa.binary())], ["id", "hash", "place", "bucket", "bytes"])
 
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The strings of surroundings in large buckets."""
+        out = []
+        for batch in batches:
+            for row in range(batch.num_rows):
+                marks = batch.column("marks")[row].values
+                own = ~marks.field("whole").to_numpy(zero_copy_only=False) & np.isin(marks.field("bucket").to_numpy(), large)
+                if not own.any():
+                    continue
+                data, key = batch.column("text")[row].as_buffer().to_pybytes(), (batch.column("id")[row].as_py(), batch.column("hash")[row].as_py())
+                for place in marks.field("place").to_numpy()[own].tolist():
+                    for start in range(place >> 16, (place >> 16) + ((place >> 8) & 255) + 1):
+                        out.append((*key, start, hashlib.blake2b(data[start : start + length], digest_size=16).digest()))
+                    if len(out) >= BLOCK_STRINGS:
+                        yield dealt_strings(out)
+                        out = []
+        if out:
+            yield dealt_strings(out)
+
     def compare(task: pa.Table) -> pa.Table:
         task = task.sort_by([("id", "ascending"), ("hash", "ascending"), ("place", "ascending")]).combine_chunks()
         ids, hashes, places = (task[name].to_numpy() for name in ("id", "hash", "place"))
@@ -208,9 +246,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
         return pa.table({"id": ids[row], "hash": hashes[row], "start": start, "end": start + (high - low - 1) + length})
 
     open_rows = touched.select(F.sum(F.size(F.filter("marks", lambda m: ~m["whole"])))).first()[0] or 0
+    large = np.empty(0, np.int64)
+    if open_rows > TASK_ROWS:
+        buckets = touched.select(F.explode(F.filter("marks", lambda m: ~m["whole"])["bucket"]).alias("bucket"))
+        large = np.array([r.bucket for r in buckets.groupBy("bucket").count().where(F.col("count") > TASK_ROWS).collect()], np.int64)
     task = F.pmod(F.xxhash64("bucket"), F.lit(open_rows // TASK_ROWS + 1))
     contexts = touched.mapInArrow(surroundings, "id long, hash long, place long, bucket long, bytes binary")
     spans = contexts.groupBy(task.alias("task")).applyInArrow(compare, "id long, hash long, start long, end long")
+    if len(large):
+        earlier = F.rank().over(Window.partitionBy("key").orderBy("id", "hash", "start")) > 1
+        single = touched.mapInArrow(strings, "id long, hash long, start long, key binary, sure boolean").withColumn("earlier", earlier)
+        spans = spans.unionByName(single.where("sure or earlier").select("id", "hash", "start", (F.col("start") + length).alias("end")))
     spans = spans.groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -52,6 +53,24 @@ def test_equals_brute_force(spark, monkeypatch, length, gram, task_rows):
     assert got.keys() == want.keys() and [i for i in got if got[i] != want[i]] == []
 
 
+def test_common_phrase_does_not_fill_one_task(spark, monkeypatch):
+    rng, ranked = random.Random(4), repeats.repeated_starts
+    words = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    # Made-up texts around one phrase; some share more than the phrase.
+    phrase, sides = words(60), [words(150) for _ in range(40)]
+    rows = [(i, (rng.choice(sides) if i % 3 else words(150)) + phrase + (rng.choice(sides) if i % 2 else words(150))) for i in range(600)]
+
+    def limited(bucket, *rest):
+        assert not len(bucket) or max(Counter(bucket.tolist()).values()) <= 100
+        return ranked(bucket, *rest)
+
+    monkeypatch.setattr(repeats, "TASK_ROWS", 100)
+    monkeypatch.setattr(repeats, "repeated_starts", limited)
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(4)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in remove_repeats(docs, with_text=True).collect()}
+    assert got == brute(rows, 100)
+
+
 def test_odd_tables(spark):
     passage = "Some words that are long enough to be found again in a later text, if it has them as well as this one has."
     rows = [(1, passage)] * 3 + [(2, passage + "!"), (None, passage), (None, None)]
