@@ -1,7 +1,7 @@
 """Document fingerprints from invertible Bloom lookup sketches.
 
-A text's paragraphs (lines, the long ones cut at some sentences) are hashed to
-digests.
+A text's paragraphs (sentences and lines, the long ones cut further) are hashed
+to digests.
 Each digest is added by exclusive or to one cell in each of three thirds of a
 sketch. Subtracting the sketches of two versions cancels what they share. A
 cell that then holds a single digest shows it by the digest's check bits:
@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Lines, cut further where a sentence begins with a vowel, so that texts of a
-# few long lines have several parts too.
-PARAGRAPH_END = r"\n|(?<=[a-z][.]) (?=[AEIOU])"
+# Lines are cut at every sentence end, so that texts of a few long lines have
+# several parts too.
+PARAGRAPH_END = r"\n|(?<=[.!?]) |(?<=[。！？])"
+# Longer sentences, in characters, are cut after one in CUT_WORDS words. Their
+# hash picks them, so an edit moves no cut but those beside it.
+LONG_SENTENCE = 300
+CUT_WORDS = 16
 CHECK_BITS = 24
 # Digests of both versions that are sketched together, on average.
 GROUP_DIGESTS = 24
@@ -32,10 +36,20 @@ def _check(digest: Column) -> Column:
     return F.hash(digest).bitwiseAND((1 << CHECK_BITS) - 1)
 
 
+def _cut(sentence: Column) -> Column:
+    """The parts of a long sentence. Each character beyond A to Z ends a word, as
+    not all scripts have blanks."""
+    words = F.split(sentence, "(?<=[^A-Za-z])")
+    marked = F.transform(words, lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(CUT_WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.split(F.array_join(marked, ""), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs of ``text`` that are not blank.
     The low bits check the others. A null text has none."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: F.trim(p) != "")
+    sentences = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    parts = F.flatten(F.transform(sentences, lambda p: F.when(F.length(p) > LONG_SENTENCE, _cut(p)).otherwise(F.array(p))))
+    lines = F.filter(parts, lambda p: F.trim(p) != "")
     high = F.transform(lines, lambda p: F.shiftright(F.xxhash64(p), CHECK_BITS))
     return F.array_distinct(F.transform(high, lambda h: F.shiftleft(h, CHECK_BITS).bitwiseOR(_check(h).cast("long"))))
 

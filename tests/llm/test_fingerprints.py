@@ -49,6 +49,16 @@ def test_edits_of_the_next_document(spark, ids):
     assert got[number(6)].fingerprint == got[number(7)].fingerprint != got[number(5)].fingerprint
 
 
+@pytest.mark.parametrize("end", [". The ", "! ", " "])
+def test_kept_half_of_one_line_is_recognized(spark, end):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("bcdfgklmnprst", k=5))
+    # Made-up texts of one line each, with and without sentence ends.
+    rows = [(i, end.join(" ".join(word() for _ in range(8)) for _ in range(200))) for i in range(10)]
+    for row in fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert 0.3 < row.near_edited < 0.7 and row.near_next < 0.1
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert fingerprint_edits(spark.createDataFrame([], schema)).count() == 0
