@@ -142,10 +142,17 @@ def run_ingest(
     trigger: str = TRIGGER,
     state_partitions: int | None = None,
 ) -> None:
-    """Long-running ingest: start both queries and block until either ends
-    (and so fails, for an unbounded source)."""
-    start_ingest(messages, paths, trigger, by_date=by_date, state_partitions=state_partitions)
-    spark.streams.awaitAnyTermination()
+    """Long-running ingest: start both queries and block until either ends or
+    fails, then stop the other one. A failure is raised."""
+    spark.streams.resetTerminated()
+    queries = start_ingest(messages, paths, trigger, state_partitions=state_partitions)
+    try:
+        while all(query.isActive for query in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()  # it may have been another query of the session
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def withheld_windows(clean: DataFrame, delay_minutes: int = 2) -> DataFrame:

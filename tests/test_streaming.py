@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
+import time
 
+import pytest
 
+from fleetlake.__main__ import main
 from fleetlake.schema import CLEAN_EVENT_SCHEMA, MESSAGE_SCHEMA
+from fleetlake.sources.event_store import read_store, visible_parts
 from fleetlake.sources.files import parquet_stream
 from fleetlake.streaming import ingest, stateful
 from fleetlake.streaming.ingest import minute_average_stream, start_late_row_log, start_window_sink
@@ -106,3 +111,37 @@ def test_earlier_message_in_a_later_batch_takes_the_place(spark, scratch):
         ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), f"{scratch}/dedup", f"{scratch}/cp", trigger=None)])
     got = sorted((r.msg_partition, r.msg_offset) for r in stateful.read_first_arrivals(spark, f"{scratch}/dedup").collect())
     assert got == [(0, 10), (0, 12), (0, 13), (1, 4), (1, 5)]
+
+
+def test_long_running_ingest_fills_both_outputs_until_stopped(spark, scratch):
+    folder, paths = f"{scratch}/msgs", ingest.IngestPaths.under(f"{scratch}/out")
+    spark.createDataFrame(_messages(spark), MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
+    stream = parquet_stream(spark, folder, MESSAGE_SCHEMA)
+    before = {query.id for query in spark.streams.active}
+    running = threading.Thread(target=ingest.run_ingest, args=(spark, stream, paths, "1 second"))
+    running.start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and running.is_alive():
+            own = [query for query in spark.streams.active if query.id not in before]
+            if len(own) == 2 and visible_parts(spark, paths.events):
+                break
+            time.sleep(0.5)
+        assert len(own) == 2
+        own[0].stop()
+        running.join(60)
+        assert not running.is_alive() and not any(query.isActive for query in own)
+    finally:
+        for query in spark.streams.active:
+            if query.id not in before:
+                query.stop()
+    assert read_store(spark, paths.events).count() == 7
+    ingest.await_all(ingest.start_ingest(stream, paths, trigger=None))
+    assert read_store(spark, paths.events).count() == 7
+    # The newest event closes the minutes that end two minutes before it.
+    assert sorted(row.avg_value for row in spark.read.parquet(paths.averages).collect()) == [1.0, 2.0]
+
+
+def test_ingest_command_names_the_missing_connector(spark, scratch):
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        main(["ingest", "--servers", "localhost:9", "--root", scratch])
