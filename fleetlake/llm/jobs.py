@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import fingerprints, jaccard_join, mixing, neighbours, packing, quality, repeats, secrets, token_counts, token_files
+from fleetlake.llm import fingerprints, jaccard_join, mixing, neighbours, packing, pieces, quality, repeats, secrets, token_counts, token_files
 from fleetlake.session import work_dir
 from fleetlake.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 # A text is good from this score on.
 GOOD_SCORE = 0.3
 
@@ -82,3 +83,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 100 bytes that occur earlier in the documents."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = tokenizer_file(PIECE_MODEL, tokenizers)
+    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), model)
+    return pieces.digests(pieces.decode_ids(encoded, model))
