@@ -30,7 +30,7 @@ WORD = re.compile("▁*[^▁\n]+|▁+|\n")
 SIGNS = r"!-/:-@\[-`{-~\r\xa1-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2010-\u203a"
 PART = re.compile(f"▁*[^▁\n0-9{SIGNS}]+|▁*[{SIGNS}]+|▁*[0-9]|▁+|\n")
 # Words and pairs kept per Python worker (about 200 bytes each).
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 800_000
 KNOWN_PAIRS = 1_000_000
 # Ids that leave a task in one batch.
 BATCH_IDS = 1_000_000
@@ -104,8 +104,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.neighbours = Neighbours(rank, parts)
         self.known_words = known_words
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _last_merge(piece: str, rank: dict[str, float]) -> tuple[str, str] | None:
@@ -142,14 +141,15 @@ class PieceEncoder:
         ids.reverse()
         return np.array(ids, ID_TYPE).tobytes()
 
-    def _encode_word(self, word: str) -> bytes:
-        found = []
-        for part in PART.findall(word):
-            ids = self.parts.get(part)
-            if ids is None:
-                ids = self.parts[part] = self._encode_part(part)
-            found.append(ids)
-        return b"".join(found)
+    def _learn(self, word: str) -> bytes:
+        """Encode a new word, and remember it and its parts."""
+        parts = PART.findall(word)
+        for part in parts:
+            if part not in self.known:
+                self.known[part] = self._encode_part(part)
+        if len(parts) > 1:
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        return self.known[word]
 
     def id_bytes(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
@@ -157,15 +157,14 @@ class PieceEncoder:
             return b""
         text = self.model.normalize(text)
         if BLANK * 2 in text or "\0" in text:
-            return b"".join(map(self._encode_word, WORD.findall(text)))
-        words = text.replace(BLANK, "\0" + BLANK).replace("\n", "\0\n\0").split("\0")
-        found = list(map(self.words.get, words))
+            words = WORD.findall(text)
+        else:
+            words = text.replace(BLANK, "\0" + BLANK).replace("\n", "\0\n\0").split("\0")
+        if len(self.known) > self.known_words:
+            self.known = {"": b""}
+        found = list(map(self.known.get, words))
         if None in found:
-            if len(self.words) + len(self.parts) > self.known_words:
-                self.words, self.parts = {"": b""}, {}
-            for at, ids in enumerate(found):
-                if ids is None:
-                    found[at] = self.words[words[at]] = self._encode_word(words[at])
+            found = [self.known.get(word) or self._learn(word) if ids is None else ids for word, ids in zip(words, found)]
         return b"".join(found)
 
 
