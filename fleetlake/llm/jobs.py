@@ -1,8 +1,8 @@
 """One job per operator over a folder of tables: ``(spark, folder) -> DataFrame``.
 
 ``folder`` holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels``
-(``doc_id``, ``quality``) and ``embeddings`` (``vec_id``, ``embedding``). Jobs
-that need a tokenizer take the folder of tokenizer files from the environment
+(``doc_id``, ``quality``), ``embeddings`` (``vec_id``, ``embedding``, ``label``)
+and ``benchmark`` (``item_id``, ``text``). Jobs that need a tokenizer take the folder of tokenizer files from the environment
 variable ``TOKENIZER_DIR`` unless they are given one.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import fingerprints, jaccard_join, mixing, neighbours, packing, pieces, quality, repeats, secrets, token_counts, token_files
+from fleetlake.llm import fingerprints, hard_negatives, jaccard_join, lexical, mixing, neighbours, packing, pieces, quality, repeats, secrets, token_counts, token_files
 from fleetlake.session import work_dir
 from fleetlake.tables import read_table
 
@@ -90,3 +90,19 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     model = tokenizer_file(PIECE_MODEL, tokenizers)
     encoded = pieces.encode_texts(read_table(spark, folder, "documents"), model)
     return pieces.digests(pieces.decode_ids(encoded, model))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    Where ``vec_id`` is divisible by 7 the label moves on by one, modulo 10, so
+    that some near vectors have different labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, is_anchor=F.col("id") % 100 == 0)
+
+
+def best_documents_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by their terms."""
+    return lexical.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
