@@ -6,9 +6,9 @@ score for an item is an inner product. The search prunes by lengths:
 1. Vectors are ordered by length and cut into buckets.
 2. By the inequality of Cauchy and Schwarz, an item skips all vectors that are
    too short to reach the scores that it has found already.
-3. Within a bucket, the item's weightiest coordinates and the length that is left
-   over bound each score from above. Documents are taken by falling bound, until
-   no bound reaches the scores found.
+3. Within a bucket, an item's weightiest coordinates are added up. What the others
+   can add is bounded by the length that is left and by their largest values.
+   Documents are taken by falling bound, until none reaches the scores found.
 4. Those taken are scored exactly, in integers.
 
 The longest vectors are searched first, so that every task starts with scores to
@@ -38,9 +38,10 @@ TEXT_BYTES = 1 << 20
 ITEM_BYTES = 8 << 20
 BUCKET_ROWS = 2048
 # Vectors that are searched before all others.
-FIRST_ROWS = 4 * BUCKET_ROWS
-# Coordinates that bound a score, and documents scored between two looks at it.
-COORDINATES = 8
+FIRST_ROWS = 2 * BUCKET_ROWS
+# Share of the largest possible score whose coordinates are added up to bound the
+# scores, and documents scored between two looks at the bound.
+ADDED_SHARE = 0.9
 SCORED_ROWS = 64
 NO_ID = np.iinfo(np.int64).max
 
@@ -96,6 +97,10 @@ class Bucket:
         self.order = np.argsort(self.at, kind="stable")
         self.row = np.repeat(np.arange(len(self.ids)), np.diff(self.ends, prepend=0))[self.order]
         self.first = np.searchsorted(self.at[self.order], np.arange(width + 1))
+        # The largest impact of each term.
+        self.peak = np.zeros(width, np.int64)
+        held = np.flatnonzero(np.diff(self.first))
+        self.peak[held] = np.maximum.reduceat(self.value[self.order], self.first[held])
 
     def coordinate(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that have ``term``, and their impacts."""
@@ -130,19 +135,21 @@ class Best:
 def search_bucket(bucket: Bucket, own: np.ndarray, repeats: np.ndarray, wanted: np.ndarray, best: Best) -> None:
     """Add the documents of ``bucket`` that can be among the ``best`` of an item."""
     slack = 1 + 1e-9  # bounds are computed in doubles
-    held = bucket.first[own + 1] - bucket.first[own]
-    rare = np.argsort(held, kind="stable")[np.count_nonzero(held == 0) :]
-    asked = math.sqrt(float((repeats[rare] ** 2).sum()))
+    most = repeats * bucket.peak[own]
+    order = np.argsort(-most, kind="stable")[: np.count_nonzero(most)]
+    asked = math.sqrt(float((repeats[order] ** 2).sum()))
     long_enough = int(np.searchsorted(-bucket.length * asked * slack, -best.least, "right"))
-    if not long_enough:
+    if not long_enough or most.sum() < best.least:
         return
+    added = int(np.searchsorted(np.cumsum(most[order]), ADDED_SHARE * most.sum())) + 1
     sure, used = np.zeros(len(bucket.ids)), np.zeros(len(bucket.ids))
-    for at in rare[:COORDINATES]:
+    for at in order[:added]:
         rows, impacts = bucket.coordinate(own[at])
         sure[rows] += repeats[at] * impacts
         used[rows] += impacts**2
-    rest = math.sqrt(float((repeats[rare[COORDINATES:]] ** 2).sum()))
-    bound = (sure + rest * np.sqrt(np.maximum(bucket.length**2 * slack - used, 0)))[:long_enough] * slack
+    rest = order[added:]
+    by_length = math.sqrt(float((repeats[rest] ** 2).sum())) * np.sqrt(np.maximum(bucket.length**2 * slack - used, 0))
+    bound = (sure + np.minimum(by_length, float(most[rest].sum())))[:long_enough] * slack
     able = np.flatnonzero(bound >= best.least)
     able = able[np.argsort(-bound[able], kind="stable")]
     for start in range(0, len(able), SCORED_ROWS):

@@ -48,7 +48,7 @@ def made_up(seed: int, count: int, longest: int) -> list[str]:
 
 @pytest.mark.parametrize("bucket, item_bytes", [(2048, 8 << 20), (16, 900)])
 def test_search_equals_scoring_all(spark, monkeypatch, bucket, item_bytes):
-    for name, value in (("BUCKET_ROWS", bucket), ("FIRST_ROWS", 2 * bucket), ("ITEM_BYTES", item_bytes), ("COORDINATES", 3)):
+    for name, value in (("BUCKET_ROWS", bucket), ("FIRST_ROWS", 2 * bucket), ("ITEM_BYTES", item_bytes), ("ADDED_SHARE", 0.5)):
         monkeypatch.setattr(lexical, name, value)
     texts = made_up(1, 300, 120)
     docs = [*enumerate(texts), (300, None), (301, ""), (302, "\x7f--"), (303, texts[5]), (303, texts[5]), (None, texts[5]), (400, texts[6] * 400)]
