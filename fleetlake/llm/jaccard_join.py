@@ -4,8 +4,9 @@ The join is exact and proceeds in three steps.
 
 1. Texts with equal shingle sets collapse into one node.
 2. Each set is dealt by hash to more parts than two linked sets can differ in,
-   so linked sets have a part in common. Nodes that share a part form groups,
-   which are small and hold every link.
+   so linked sets have several parts in common. Each set leaves out as many of
+   its most frequent parts as it can do without. Nodes that share a part still
+   form groups, which are small and hold every link.
 3. Within a group, a signature tree finds the links. A tree node holds the
    combined bitmap and the size range of the sets below it. Two trees are
    walked together, and pairs of nodes whose largest possible overlap is too
@@ -56,29 +57,33 @@ def size_classes() -> np.ndarray:
 CLASSES = size_classes()
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys such that two linked, unequal sets always have one in common.
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys such that two linked, unequal sets have enough of them in common.
 
     A set of s shingles differs from a linked larger one in at most
-    s * (100 - percent) / percent of them. With more parts than that, one part
-    is equal. Sets with very few filled parts also get a key of their class.
+    s * (100 - percent) / percent of them. Dealt to more parts than that, the
+    sets have equal parts. Each key comes with the size class that it is made
+    for, and with the number of that class's shared keys which the set can do
+    without: of linked sets, each has at least one more than that in common with
+    the other. Sets with very few filled parts also get a key of their class.
     """
-    if not len(shingles):
-        return shingles
-    keys = [shingles[:0]]
+    keys, classes, spares = [shingles[:0]], [np.empty(0, np.int8)], [np.empty(0, np.int32)]
     smallest = -(-len(shingles) * percent // 100)
     low, high = np.searchsorted(CLASSES, [smallest, len(shingles)], "right") - 1
-    for size_class in range(low, high + 1):
+    for size_class in range(low, high + 1) if len(shingles) else ():
         differ = int(CLASSES[size_class + 1] - 1) * (100 - percent) // percent
         if differ:
             parts = np.uint64(differ + 3 + differ // 8)
             part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             sums = np.add.reduceat(mixed(shingles ^ ODD[1]), first)
-            keys.append(mixed(sums + part[first] * ODD[2] + np.uint64(size_class)))
+            own = mixed(sums + part[first] * ODD[2] + np.uint64(size_class))
             if len(first) <= differ:
-                keys.append(mixed(np.array([size_class], np.uint64) * ODD[0]))
-    return np.concatenate(keys)
+                own = np.concatenate([own, mixed(np.array([size_class], np.uint64) * ODD[0])])
+            keys.append(own)
+            classes.append(np.full(len(own), size_class, np.int8))
+            spares.append(np.full(len(own), max(0, len(first) - differ - 1), np.int32))
+    return np.concatenate(keys), np.concatenate(classes), np.concatenate(spares)
 
 
 class SignatureTree:
@@ -119,12 +124,12 @@ class SignatureTree:
         return np.minimum(shared, np.minimum(most[i], most[j])), least[i] + least[j]
 
 
-def linked_groups(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
-    """For each set, the number of its group of directly or indirectly linked
-    sets, found by walking their signature tree against itself."""
+def spanning_links(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
+    """Linked pairs of ``sets`` that connect all sets which links connect, found
+    by walking their signature tree against itself."""
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets = [sets[i] for i in order]
-    tree, group = SignatureTree(sets), np.arange(len(sets))
+    tree, group, links = SignatureTree(sets), np.arange(len(sets)), []
     todo = [(len(tree.levels) - 1, 0, 0)]
     while todo:
         level, i, j = todo.pop()
@@ -152,62 +157,56 @@ def linked_groups(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
                 both.sort()
                 if similarity.linked(int((both[1:] == both[:-1]).sum()), total[at]):
                     group[group == group[y]] = group[x]
-    out = np.empty(len(sets), np.int64)
-    out[order] = group
-    return out
+                    links.append((int(order[x]), int(order[y])))
+    return links
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
-
-    Two texts are linked if their shingle sets are similar enough; a component
-    holds what links connect, and is named by its smallest ``doc_id``. Words
-    are compared with A-Z in lower case. Texts without words, null ones
-    included, are linked with nothing. Repeated rows are all returned. Only
-    ``doc_id`` and ``text`` of ``docs`` are used.
-    """
+def _profiles_and_links(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``n_shingles`` and ``node`` (a hash of the shingle set) of each
+    row, and linked nodes ``a`` and ``b`` that connect all that links connect."""
     words, percent = similarity.words, similarity.percent
 
-    def hashed(batch: pa.RecordBatch) -> Iterator[tuple[int, int | None, np.ndarray]]:
-        for row, own in enumerate(shingle_sets(batch.column("text").fill_null(""), words)):
-            node = mixed(np.sum(mixed(own ^ ODD[0]), keepdims=True) + np.uint64(len(own))).view(np.int64)[0] if len(own) else None
-            yield row, node, own
+    def hashed(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+        for own in shingle_sets(batch.column("text").fill_null(""), words):
+            yield mixed(np.sum(mixed(own ^ ODD[0]), keepdims=True) + np.uint64(len(own))).view(np.int64)[0] if len(own) else None, own
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(own), node) for _, node, own in hashed(batch)]
+            found = [(len(own), node) for node, own in hashed(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array([f[i] for f in found], pa.int64()) for i in range(2)]], ["doc_id", "n_shingles", "node"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {None}  # a task names the keys of equal sets once
         for batch in batches:
-            keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for _, node, own in hashed(batch):
-                if node is not None:
-                    keys.append(part_keys(own, percent))
-                    nodes.append(np.full(len(keys[-1]), node))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
+            found = [(*part_keys(own, percent), node) for node, own in hashed(batch) if not (node in seen or seen.add(node))]
+            if found:
+                keys, classes, spares = (np.concatenate([f[i] for f in found]) for i in range(3))
+                nodes = np.repeat(np.array([f[3] for f in found]), [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(classes), pa.array(spares)], ["key", "node", "class", "spare"])
 
     def link(task: pa.Table) -> pa.Table:
         task = task.combine_chunks().sort_by("group")
         nodes, groups = task["node"].to_numpy(), task["group"].to_numpy()
         sets = list(shingle_sets(task["text"].combine_chunks(), words))
         firsts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
-        a, b = [nodes[:0]], [nodes[:0]]
-        for first, end in zip(firsts, [*firsts[1:], len(nodes)]):
-            found = linked_groups(sets[first:end], similarity)
-            _, leader, member = np.unique(found, return_index=True, return_inverse=True)
-            own = nodes[first:end]
-            a.append(own)
-            b.append(own[leader][member])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+        links = [(first + a, first + b) for first, end in zip(firsts, [*firsts[1:], len(nodes)]) for a, b in spanning_links(sets[first:end], similarity)]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     rows = stored(texts.mapInArrow(profile, f"doc_id {kind}, n_shingles long, node long"), "profile")
 
-    first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
-    shared = texts.mapInArrow(parts, "key long, node long").select("node", first.alias("first")).where("node <> first")
+    # Linked sets share more keys than either can do without, so each leaves out
+    # its most frequent ones: those of passages that many texts have.
+    with_key = Window.partitionBy("key")
+    keys = texts.mapInArrow(parts, "key long, node long, class byte, spare int")
+    keys = keys.repartition("key").dropDuplicates(["key", "node"])
+    shared = keys.withColumn("nodes", F.count("*").over(with_key)).where("nodes > 1")
+    place = F.row_number().over(Window.partitionBy("node", "class").orderBy(F.desc("nodes"), "key"))
+    kept = shared.withColumn("place", place).where("place > spare")
+    first = F.min("node").over(with_key)
+    shared = kept.select("node", first.alias("first")).where("node <> first")
     groups = stored(components(shared.select(F.col("node").alias("a"), F.col("first").alias("b"))), "groups")
 
     # One text for each node in a group. Small groups share tasks; a large one
@@ -230,7 +229,30 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     # The chosen ids grow with the corpus, so this is a shuffle join at any size.
     with_text = texts.join(dealt.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "group", F.explode("tasks").alias("task"), F.coalesce("text", F.lit("")).alias("text"))
     links = with_text.groupBy("task").applyInArrow(link, "a long, b long")
+    return rows, links
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Pairs of linked documents with different shingle sets, ``doc_id`` and
+    ``other_id``: enough to connect all that links connect. Documents with equal
+    sets are represented by the smallest ``doc_id``."""
+    rows, links = _profiles_and_links(docs, similarity)
+    names = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
+    first, second = (names.select(F.col("node").alias(side), F.col("id").alias(f"{side}_id")) for side in ("a", "b"))
+    pairs = links.distinct().join(first, "a").join(second, "b")
+    return pairs.select(F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id"))
 
+
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    Two texts are linked if their shingle sets are similar enough; a component
+    holds what links connect, and is named by its smallest ``doc_id``. Words
+    are compared with A-Z in lower case. Texts without words, null ones
+    included, are linked with nothing. Repeated rows are all returned. Only
+    ``doc_id`` and ``text`` of ``docs`` are used.
+    """
+    rows, links = _profiles_and_links(docs, similarity)
     connected = components(links)
     rows = rows.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

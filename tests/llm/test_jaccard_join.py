@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fleetlake.llm import jaccard_join
-from fleetlake.llm.jaccard_join import Similarity, linked_groups, near_duplicates, part_keys
+from fleetlake.llm.jaccard_join import Similarity, near_duplicates, part_keys, similar_pairs, spanning_links
 
 SCHEMA = "doc_id long, text string, node string, component int"
 
@@ -56,9 +56,18 @@ def test_components_equal_brute_force(spark, monkeypatch, similarity, task_shing
     assert len(got) == len(rows)
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t, similarity.words)) for i, t in rows}
     assert {r.doc_id: r.component_id for r in got} == brute(rows, similarity)
-
-
-def test_linked_sets_share_a_key():
+    # Pairs between representatives are true links and connect the same documents.
+    sets, label = {i: shingles(t, similarity.words) for i, t in rows}, {}
+    first = {}
+    for i, own in sets.items():
+        label[i] = first.setdefault(frozenset(own), i) if own else i
+    for a, b in similar_pairs(docs, similarity).collect():
+        assert a < b and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+        label = {i: min(label[a], label[b]) if x in (label[a], label[b]) else x for i, x in label.items()}
+    assert label == brute(rows, similarity)
+
+
+def test_linked_sets_share_more_keys_than_they_can_spare():
     rng = np.random.default_rng(6)
     for percent in (80, 90):
         for size in [*range(4, 60), 300, 3000]:
@@ -67,7 +76,10 @@ def test_linked_sets_share_a_key():
             other = np.unique(np.concatenate([own[out:], rng.integers(0, 2**64, rng.integers(0, 3), dtype=np.uint64)]))
             overlap = len(np.intersect1d(own, other))
             if Similarity(5, percent).linked(overlap, len(own) + len(other)) and overlap < max(len(own), len(other)):
-                assert len(np.intersect1d(part_keys(own, percent), part_keys(other, percent)))
+                (keys, classes, spares), (others, _, other_spares) = part_keys(own, percent), part_keys(other, percent)
+                common, at, other_at = np.intersect1d(keys, others, return_indices=True)
+                spare = np.maximum(spares[at], other_spares[other_at])
+                assert any((classes[at] == c).sum() > spare[classes[at] == c].max() for c in np.unique(classes[at]))
 
 
 def test_large_groups_of_copies_stay_cheap():
@@ -78,7 +90,7 @@ def test_large_groups_of_copies_stay_cheap():
         own = base.copy()
         own[rng.integers(0, 200, 3)] = rng.integers(0, 2**64, 3, dtype=np.uint64)
         sets.append(np.unique(own))
-    assert len(set(linked_groups(sets, Similarity(5, 90)))) == 1
+    assert len(spanning_links(sets, Similarity(5, 90))) == len(sets) - 1
 
 
 def test_odd_tables(spark):
