@@ -125,13 +125,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, see ``mix``. Of a
-    document that is taken in part, the first words stay."""
+    """The rows of ``docs`` as often as the mix takes them, see ``mix``.
+
+    Documents stay whole: the one at a source's threshold is taken once more if
+    that comes nearer to the target than leaving it out.
+    """
     sized = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"), _place().alias("place"))
     sources = source_thresholds(stored(sized.drop("doc"), "mix"), weights, most).withColumnRenamed("source", "of")
-    taken = sized.join(sources, sized["source"].eqNullSafe(F.col("of"))).withColumn("taken", _taken()).where("taken > 0")
-    copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(words, 1, left.cast("int")), " "))
-    return copies.select(*[text.alias(name) if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns])
+    at_threshold = F.expr("shiftright(place, bits) = shiftright(low, bits)") & (2 * F.col("missing") >= F.col("words"))
+    once_more = F.col("words").isNotNull() & ((F.col("place") < F.col("low")) | at_threshold)
+    times = F.when(F.col("size") > 0, F.col("repeats") + once_more.cast("long")).otherwise(0)
+    taken = sized.join(sources, sized["source"].eqNullSafe(F.col("of"))).withColumn("times", times.cast("int")).where("times > 0")
+    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc.*")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -89,7 +90,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", traini
 
     At most ``training_rows`` labelled ids are used, picked by a hash. Labels
     that are null, or differ for one id, are left out. If only one label is
-    there, every text gets its probability.
+    there, or too few texts to find a rule, all texts get one probability.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("good"), F.max(label).alias("other"))
     chosen = known.where("good = other").orderBy(F.xxhash64("doc_id")).limit(training_rows).select("doc_id", F.col("good").cast("double"))
@@ -106,6 +107,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", traini
         featuresCol="statistics", labelCol="good", numTrees=TREES, maxDepth=DEPTH, featureSubsetStrategy="0.6", minInstancesPerNode=5, seed=1
     ).fit(rows)
     rules = sorted(set().union(*[tree_rules(tree._java_obj.rootNode(), names) for tree in forest.trees]), key=lambda rule: rule.conditions)
+    if not rules:
+        return RuleEnsemble(log(good / (count - good)), {})
     holds = rows.select("good", F.array(*[rule.column().cast("double") for rule in rules]).alias("holds"))
     holds = holds.select("good", array_to_vector("holds").alias("holds"))
     lasso = LogisticRegression(featuresCol="holds", labelCol="good", elasticNetParam=1.0, regParam=LASSO, maxIter=60, standardization=False).fit(holds)
