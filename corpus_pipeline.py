@@ -22,14 +22,15 @@ from fleetlake.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_rules(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, model, docs.columns).where(F.col("score") >= jobs.GOOD_SCORE).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return quality.score_quality(whole, model, ["doc"]).where(F.col("score") >= jobs.GOOD_SCORE).select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     found = near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    kept = docs.alias("docs").join(first.alias("first"), F.col("docs.doc_id").eqNullSafe(F.col("first.doc_id")), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
@@ -39,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take sources in their target shares; documents repeat or go."""
-    return mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Take sources in their target shares; whole documents repeat or go."""
+    return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
