@@ -3,14 +3,12 @@ partitioning and removal of rows written twice."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import filter_positive_duration, with_event_time
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
-from fleetlake.sources.event_store import add_part, read_store, visible_parts
+from fleetlake.sources.event_store import add_part, merge_parts, read_store
 
 
 def normalize_legacy_events(legacy: DataFrame) -> DataFrame:
@@ -54,17 +52,15 @@ def dealt_by_day(store: DataFrame) -> DataFrame:
     return store.withColumn("_day", F.to_date("event_time")).hint("rebalance", "_day")
 
 
-def compact_store(spark: SparkSession, store_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Replace the parts of an event store by one of few large files, in place.
+def compact_store(spark: SparkSession, store_path: str, whole: bool = False, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Merge the small parts that were added to an event store since the last
+    compaction into one of few large files; ``whole`` merges the older ones too.
 
     Readers see the old parts until the new one is complete, and streams go on
-    adding parts meanwhile and afterwards. The files of replaced parts stay on
+    adding parts meanwhile and afterwards. The files of merged parts stay on
     disk for readers that have already begun. Returns the compacted store.
     """
-    parts = visible_parts(spark, store_path)
-    if len(parts) > 1:
-        events = dealt_by_day(read_store(spark, store_path))
-        add_part(events, store_path, f"compact-{uuid.uuid4().hex[:12]}", replaces=parts, rows_per_file=rows_per_file)
+    merge_parts(spark, store_path, dealt_by_day, whole, rows_per_file)
     return read_store(spark, store_path)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import store, store_views
 from fleetlake.plans.messages import unknown_payload_keys
-from fleetlake.sources.event_store import add_part, read_store
+from fleetlake.sources.event_store import add_part, merge_parts, read_store, visible_parts
+from fleetlake.sources.part_log import ConcurrentCompactionError, PartLog
 from fleetlake.tables import read_table
 
 SCHEMA = (
@@ -104,3 +105,52 @@ def test_unfinished_parts_are_not_seen(spark, scratch):
     assert read_store(spark, path).count() == 6
     assert add_part(df.where("event_id = 'b'"), path, "broken")
     assert read_store(spark, path).count() == 7
+
+
+def test_store_through_compactions(spark, scratch):
+    path = f"{scratch}/store"
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    for number in range(4):
+        assert add_part(rows, path, f"batch-{number}")
+    assert store.compact_store(spark, path).count() == 24 and len(visible_parts(spark, path)) == 1
+    # Names stay taken although their parts are merged; later parts are merged alone.
+    assert not add_part(rows, path, "batch-2") and add_part(rows, path, "batch-4") and add_part(rows, path, "batch-5")
+    first = visible_parts(spark, path)[0]
+    assert store.compact_store(spark, path).count() == 36
+    assert len(visible_parts(spark, path)) == 2 and first in visible_parts(spark, path)
+    assert store.compact_store(spark, path, whole=True).count() == 36 and len(visible_parts(spark, path)) == 1
+    assert not any(add_part(rows, path, f"batch-{number}") for number in range(6))
+
+
+def test_writes_and_compactions_at_once(spark, scratch):
+    path = f"{scratch}/store"
+    rows = spark.createDataFrame(_rows(), SCHEMA)
+    for name in ("a", "b"):
+        add_part(rows, path, name)
+
+    def meanwhile(events):
+        """Another compaction and a write end while this compaction runs."""
+        assert merge_parts(spark, path, lambda other: other)
+        assert add_part(rows, path, "c")
+        return events
+
+    with pytest.raises(ConcurrentCompactionError):
+        merge_parts(spark, path, meanwhile)
+    assert read_store(spark, path).count() == 18
+
+    def slow_writer(events):
+        """A write that a compaction doesn't see, as it ends while that runs."""
+        assert add_part(rows, path, "e")
+        return events
+
+    add_part(rows, path, "d")
+    assert merge_parts(spark, path, slow_writer)
+    assert read_store(spark, path).count() == 30 and "e" in visible_parts(spark, path)
+    assert store.compact_store(spark, path, whole=True).count() == 30 and not add_part(rows, path, "e")
+    log, before = PartLog(spark, path), PartLog(spark, path)._latest()
+    # A writer whose entry lies beside a snapshot two compactions ago enters it again.
+    _latest = iter([before - 2])
+    log._latest = lambda: next(_latest, before)
+    rows.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(f"{path}/part=late")
+    log.add("late")
+    assert read_store(spark, path).count() == 36
