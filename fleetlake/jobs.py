@@ -361,7 +361,7 @@ def stream_daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running clean rows and distinct ids per (type, day), kept by a stream."""
     root = work_dir(spark, "daily_counts")
     counts = stateful.daily_event_counts(clean_stream(_message_stream(spark, folder)))
-    await_all([stateful.start_table(counts, f"{root}/counts", f"{root}/checkpoint", None, _state_width(spark))])
+    await_all([stateful.start_table(counts, ["device_type", "event_date"], f"{root}/counts", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_table_of(spark, f"{root}/counts", ["device_type", "event_date"])
 
 
@@ -369,7 +369,7 @@ def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reading per device, kept by a stream."""
     root = work_dir(spark, "last_seen")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    await_all([stateful.start_table(stateful.last_seen(clean), f"{root}/devices", f"{root}/checkpoint", None, _state_width(spark))])
+    await_all([stateful.start_table(stateful.last_seen(clean), ["device_id"], f"{root}/devices", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_table_of(spark, f"{root}/devices", ["device_id"])
 
 
@@ -377,7 +377,7 @@ def stream_deduplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events with repeated sends removed, kept by a stream."""
     root = work_dir(spark, "dedup_stream")
     clean = clean_messages(_message_stream(spark, folder), keep=stateful.POSITION_COLUMNS)
-    await_all([stateful.start_table(stateful.first_arrivals(clean), f"{root}/events", f"{root}/checkpoint", None, _state_width(spark))])
+    await_all([stateful.start_table(stateful.first_arrivals(clean), stateful.ARRIVAL_KEYS, f"{root}/events", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_first_arrivals(spark, f"{root}/events")
 
 
@@ -386,7 +386,7 @@ def ingest_health_feed(spark: SparkSession, folder: str) -> DataFrame:
     topic, kept by a stream."""
     root = work_dir(spark, "ingest_health")
     health = messages.ingest_health(_message_stream(spark, folder))
-    await_all([stateful.start_table(health, f"{root}/minutes", f"{root}/checkpoint", None, _state_width(spark))])
+    await_all([stateful.start_table(health, messages.HEALTH_KEYS, f"{root}/minutes", f"{root}/checkpoint", None, _state_width(spark))])
     return stateful.read_table_of(spark, f"{root}/minutes", messages.HEALTH_KEYS)
 
 

@@ -9,12 +9,15 @@ take the newest row of each group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.schema import CLEAN_EVENT_COLUMNS
 from fleetlake.session import shuffle_partitions
+from fleetlake.sources.part_log import PartLog
 
 
 def daily_event_counts(clean: DataFrame) -> DataFrame:
@@ -58,23 +61,55 @@ def last_seen(clean_with_position: DataFrame) -> DataFrame:
     )
 
 
+# Parts of one level that are merged into one of the next.
+PARTS_PER_LEVEL = 8
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each group of ``keys`` that the latest micro-batch wrote."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "_batch").alias("_row")).select("_row.*")
+
+
+def _merge_levels(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Merge the micro-batches written since the last merge once there are
+    ``PARTS_PER_LEVEL`` of them, together with all lower levels that are full
+    then. Every row is rewritten once a level."""
+    log = PartLog(spark, path)
+    snapshot, added = log.current()
+    if len(added) < PARTS_PER_LEVEL:
+        return
+    parts, level = list(snapshot.parts), 1
+    while len(own := [name for name in parts if name.startswith(f"level{level}-")]) >= PARTS_PER_LEVEL - 1:
+        parts, level = [name for name in parts if name not in own], level + 1
+    merged = [name for name in snapshot.parts if name not in parts] + added
+    name = f"level{level}-{uuid.uuid4().hex[:12]}"
+    _newest(spark.read.parquet(*[f"{path}/{part}" for part in merged]), keys).write.parquet(f"{path}/{name}")
+    log.replace(snapshot, [*parts, name], added)
+
+
 def start_table(
     table: DataFrame,
+    keys: list[str],
     path: str,
     checkpoint: str,
     trigger: str | None = "20 seconds",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep the result of an aggregate stream as a table at ``path``.
+    """Keep the result of an aggregate stream over ``keys`` as a table at ``path``.
 
-    Each micro-batch writes only the groups that it changed, to a folder
-    ``batch=<id>`` of its own, which a retry replaces. ``read_table_of`` finds
-    the newest state of each group. ``state_partitions`` sets the state width at
-    first start.
+    Each micro-batch writes only the groups that it changed, as a part that
+    readers see when it is complete. Parts are merged level by level, so their
+    number grows with the logarithm of the micro-batches. ``read_table_of``
+    finds the newest state of each group. ``state_partitions`` sets the state
+    width at first start.
     """
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        log, name = PartLog(changed.sparkSession, path), f"batch-{batch_id:012d}"
+        if not log.has(name):
+            changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/{name}")
+            log.add(name)
+        _merge_levels(changed.sparkSession, path, keys)
 
     writer = table.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
@@ -84,11 +119,11 @@ def start_table(
 
 def read_table_of(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The table that ``start_table`` keeps at ``path``: the newest row of each
-    group of ``keys``."""
-    rows = spark.read.parquet(path)
-    columns = [c for c in rows.columns if c != "batch"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_row"))
-    return newest.select("_row.*")
+    group of ``keys``. Raises ``ValueError`` before the first micro-batch."""
+    snapshot, added = PartLog(spark, path).current()
+    if not (snapshot.parts or added):
+        raise ValueError(f"{path} has no micro-batch yet")
+    return _newest(spark.read.parquet(*[f"{path}/{name}" for name in [*snapshot.parts, *added]]), keys).drop("_batch")
 
 
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "broker_time"]

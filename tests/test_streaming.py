@@ -13,6 +13,7 @@ from fleetlake.__main__ import main
 from fleetlake.schema import CLEAN_EVENT_SCHEMA, MESSAGE_SCHEMA
 from fleetlake.sources.event_store import read_store, visible_parts
 from fleetlake.sources.files import parquet_stream
+from fleetlake.sources.part_log import PartLog
 from fleetlake.streaming import ingest, stateful
 from fleetlake.streaming.ingest import minute_average_stream, start_late_row_log, start_window_sink
 
@@ -92,14 +93,14 @@ def test_first_arrivals_and_state(spark, scratch):
     spark.createDataFrame(_messages(spark), MESSAGE_SCHEMA).coalesce(1).write.parquet(folder)
     stream = parquet_stream(spark, folder, MESSAGE_SCHEMA)
     clean = ingest.clean_messages(stream, keep=stateful.POSITION_COLUMNS)
-    ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), f"{scratch}/dedup", f"{scratch}/cp1", trigger=None)])
+    ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), stateful.ARRIVAL_KEYS, f"{scratch}/dedup", f"{scratch}/cp1", trigger=None)])
     got = sorted((r.msg_partition, r.msg_offset) for r in stateful.read_first_arrivals(spark, f"{scratch}/dedup").collect())
     assert got == [(0, 10), (0, 12), (0, 13), (1, 4), (1, 5)]
-    ingest.await_all([stateful.start_table(stateful.last_seen(clean), f"{scratch}/last", f"{scratch}/cp2", trigger=None)])
+    ingest.await_all([stateful.start_table(stateful.last_seen(clean), ["device_id"], f"{scratch}/last", f"{scratch}/cp2", trigger=None)])
     last = sorted((r.device_id, r.last_value, r.events) for r in stateful.read_table_of(spark, f"{scratch}/last", ["device_id"]).collect())
     assert last == [("d1", 7.0, 4), ("d2", 8.0, 3)]
     counts = stateful.daily_event_counts(ingest.clean_stream(stream))
-    ingest.await_all([stateful.start_table(counts, f"{scratch}/counts", f"{scratch}/cp3", trigger=None)])
+    ingest.await_all([stateful.start_table(counts, ["device_type", "event_date"], f"{scratch}/counts", f"{scratch}/cp3", trigger=None)])
     assert [(r.events, r.ids) for r in stateful.read_table_of(spark, f"{scratch}/counts", ["device_type", "event_date"]).collect()] == [(7, 3)]
 
 
@@ -108,7 +109,7 @@ def test_earlier_message_in_a_later_batch_takes_the_place(spark, scratch):
     for batch in (rows[2:], rows[:2]):
         spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         clean = ingest.clean_messages(parquet_stream(spark, folder, MESSAGE_SCHEMA), keep=stateful.POSITION_COLUMNS)
-        ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), f"{scratch}/dedup", f"{scratch}/cp", trigger=None)])
+        ingest.await_all([stateful.start_table(stateful.first_arrivals(clean), stateful.ARRIVAL_KEYS, f"{scratch}/dedup", f"{scratch}/cp", trigger=None)])
     got = sorted((r.msg_partition, r.msg_offset) for r in stateful.read_first_arrivals(spark, f"{scratch}/dedup").collect())
     assert got == [(0, 10), (0, 12), (0, 13), (1, 4), (1, 5)]
 
@@ -145,3 +146,20 @@ def test_long_running_ingest_fills_both_outputs_until_stopped(spark, scratch):
 def test_ingest_command_names_the_missing_connector(spark, scratch):
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
         main(["ingest", "--servers", "localhost:9", "--root", scratch])
+
+
+def test_changed_groups_are_merged_level_by_level(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stateful, "PARTS_PER_LEVEL", 2)
+    folder, table = f"{scratch}/events", f"{scratch}/counts"
+    rows = [("id%d" % i, "dev", "t%d" % (i % 3), "x", 1.0, 1.0, _t("10:00:00")) for i in range(9)]
+    for row in rows:
+        spark.createDataFrame([row], CLEAN_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    counts = stateful.daily_event_counts(parquet_stream(spark, folder, CLEAN_EVENT_SCHEMA, max_files_per_trigger=1))
+    ingest.await_all([stateful.start_table(counts, ["device_type", "event_date"], table, f"{scratch}/cp", None, 2)])
+    got = sorted((r.device_type, r.events, r.ids) for r in stateful.read_table_of(spark, table, ["device_type", "event_date"]).collect())
+    assert got == [("t0", 3, 3), ("t1", 3, 3), ("t2", 3, 3)]
+    snapshot, added = PartLog(spark, table).current()
+    assert snapshot.number == 4 and [name[:7] for name in [*snapshot.parts, *added]] == ["level3-", "batch-0"]
+    # A part whose write has not ended is not read.
+    spark.createDataFrame([("t0", None, 99, 99, 99)], "device_type string, event_date date, events long, ids long, _batch long").write.parquet(f"{table}/batch-{10:012d}")
+    assert stateful.read_table_of(spark, table, ["device_type", "event_date"]).agg({"events": "max"}).first()[0] == 3
