@@ -75,6 +75,7 @@ def encode_event(
     ``value`` is one JSON object with the six event fields; the time text is
     rendered from ``time_col`` (microseconds, UTC) so that decoding it gives
     back the instant exactly. Null fields are omitted, which decodes to null.
+    ``NaN`` and infinite numbers are written bare, as a quoted number is none.
     ``msg_key`` is ``key_col`` as UTF-8 bytes, or null for unkeyed sends.
     """
     body = F.to_json(
@@ -87,5 +88,7 @@ def encode_event(
             F.col("value"),
         )
     )
+    # Quotes inside of texts are escaped, so only the two number fields match.
+    body = F.regexp_replace(body, r'"(event_duration|value)":"(NaN|-?Infinity)"', r'"$1":$2')
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
     return df.select(key.alias("msg_key"), body.cast("binary").alias("value"))

@@ -412,6 +412,12 @@ def late_rows_in_store(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_rows_in_store(_read(spark, folder, T.EVENT_STORE))
 
 
+def stream_emission_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the averages stream waits before it writes a minute, per type and hour."""
+    clean = clean_messages(_read(spark, folder, T.DEVICE_MESSAGES), keep=stateful.POSITION_COLUMNS)
+    return lateness.stream_emission_delay(clean)
+
+
 def device_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Devices grouped into behaviour profiles, with distance to the profile."""
     return models.device_behaviour_clusters(_read(spark, folder, T.EVENT_STORE))

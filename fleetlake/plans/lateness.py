@@ -61,3 +61,35 @@ def late_rows_in_store(events: DataFrame, delay_minutes: int = 2, window_minutes
         "event_id", "device_id", "device_type", "event_time", "window_start", "watermark",
         seconds_between("watermark", "window_end").alias("seconds_behind"),
     )
+
+
+def stream_emission_delay(clean_with_position: DataFrame, delay_minutes: int = 2) -> DataFrame:
+    """How long after a minute ends the averages stream writes it, in broker time.
+
+    Messages arrive in order of broker time, partition and offset. A minute is
+    closed by the first clean row that is newer than its end by the delay, and a
+    type's average of it is written then if a row of both had arrived. Per type
+    and hour: the averages written, and the least, mean and greatest wait.
+
+    The closing row is the earliest of all rows that reach the minute or a later
+    one: a minimum per minute reached, carried back from later minutes and days.
+    No task orders the topic itself.
+    """
+    arrival = F.struct("broker_time", "msg_partition", "msg_offset")
+    minute = F.make_dt_interval(mins=F.lit(1))
+    written = clean_with_position.groupBy("device_type", (F.date_trunc("minute", "event_time") + minute).alias("end")).agg(F.min(arrival).alias("first"))
+    reached = F.date_trunc("minute", F.col("event_time") - F.make_dt_interval(mins=F.lit(delay_minutes)))
+    reaching = clean_with_position.groupBy(reached.alias("end")).agg(F.min(arrival).alias("closing"))
+    ends = written.select("end", F.lit(None).cast(reaching.schema["closing"].dataType).alias("closing")).unionByName(reaching)
+    ends = ends.groupBy("end", F.to_date("end").alias("day")).agg(F.min("closing").alias("closing"))
+    days = ends.groupBy("day").agg(F.min("closing").alias("closing"))
+    later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later_ends = Window.partitionBy("day").orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select("day", F.min("closing").over(later_days).alias("carried"))
+    closing = F.least(F.min("closing").over(later_ends), F.col("carried"))
+    closed = join_small(ends, days, ["day"]).select("end", closing.alias("closing"))
+    waits = join_small(written, closed, ["end"]).where(F.col("first") < F.col("closing"))
+    wait = seconds_between("closing.broker_time", "end")
+    return waits.groupBy("device_type", F.date_trunc("hour", F.col("end") - minute).alias("hour_start")).agg(
+        F.count("*").alias("windows"), F.min(wait).alias("min_wait_seconds"), F.avg(wait).alias("mean_wait_seconds"), F.max(wait).alias("max_wait_seconds")
+    )

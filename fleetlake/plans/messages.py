@@ -141,10 +141,15 @@ def single_json_object(text: F.Column) -> F.Column:
     return F.json_object_keys(text).isNotNull() & alone & bare.rlike(r"(?s)^\s*\{.*\}\s*$") & ~bare.rlike(r"\}\s*\{")
 
 
+# A number that the payloads' decoder accepts beyond plain JSON, after its key.
+_BARE_NUMBER = r'(?<!\\)"\s*:\s*(?:NaN|[+-]?Infinity)(?=\s*[,}])'
+
+
 def unknown_payload_keys(messages: DataFrame) -> DataFrame:
     """Top-level payload keys outside the six schema names (case-sensitive),
-    with the messages holding each and the first and last broker time."""
-    text = payload_text("value")
+    with the messages holding each and the first and last broker time. As when
+    decoding, ``NaN`` and ``Infinity`` are numbers."""
+    text = F.regexp_replace(payload_text("value"), _BARE_NUMBER, '":0')
     keyed = messages.select("broker_time", text.alias("t")).where(single_json_object(F.col("t")))
     keys = keyed.select(
         "broker_time",

@@ -102,9 +102,12 @@ FROM event_store WHERE value IS NOT NULL AND NOT CAST(value AS VARCHAR) ILIKE '%
 def value_histogram(events: DataFrame, width: float = 5.0) -> DataFrame:
     """Rows per (type, fixed-width value bin); null and NaN values skipped."""
     v = F.col("value")
+    bins = v / F.lit(width)
+    # From 2 ** 52 on every double is whole, and may be too large for a long.
+    whole = F.when(F.abs(bins) < 2.0**52, F.floor(bins).cast("double")).otherwise(bins)
     return (
         events.where(v.isNotNull() & ~F.isnan(v))
-        .groupBy("device_type", (F.floor(v / F.lit(width)) * F.lit(width)).cast("double").alias("bin_start"))
+        .groupBy("device_type", (whole * F.lit(width)).alias("bin_start"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
 

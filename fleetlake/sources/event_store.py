@@ -41,7 +41,8 @@ def _write_part(events: DataFrame, store: str, name: str, rows_per_file: int) ->
     writer.partitionBy("event_date").parquet(f"{store}/part={name}")
 
 
-def _read_parts(spark: SparkSession, store: str, parts: list[str]) -> DataFrame:
+def read_parts(spark: SparkSession, store: str, parts: list[str]) -> DataFrame:
+    """The events of some parts, with ``event_date``."""
     return spark.read.schema(DATED_SCHEMA).option("basePath", store).parquet(*[f"{store}/part={name}" for name in parts])
 
 
@@ -78,7 +79,7 @@ def merge_parts(spark: SparkSession, store: str, arrange, whole: bool = False, r
     if len(merged) < 2:
         return False
     name = f"merged-{uuid.uuid4().hex[:12]}"
-    _write_part(arrange(_read_parts(spark, store, merged)), store, name, rows_per_file)
+    _write_part(arrange(read_parts(spark, store, merged)), store, name, rows_per_file)
     log.replace(snapshot, [name] if whole else [*snapshot.parts, name], added)
     return True
 
@@ -93,4 +94,4 @@ def read_store(spark: SparkSession, store: str, with_date: bool = False) -> Data
     parts = visible_parts(spark, store)
     if not parts:
         return spark.read.parquet(store)
-    return _read_parts(spark, store, parts).select(*CLEAN_EVENT_COLUMNS, *["event_date"] * with_date)
+    return read_parts(spark, store, parts).select(*CLEAN_EVENT_COLUMNS, *["event_date"] * with_date)
