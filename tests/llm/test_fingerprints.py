@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.llm.fingerprints import PARAGRAPH_END, differing_digests, fingerprint_edits, paragraph_digests
+from fleetlake.llm.fingerprints import PARAGRAPH_END, differences, digests_of, fingerprint_edits, id_ranges, paragraph_digests, sketches
 
 
 def test_peeling_recovers_every_difference(spark):
@@ -21,8 +22,9 @@ def test_peeling_recovers_every_difference(spark):
         pairs.append((i, "\n".join(shared + own()), "\n".join(own() + shared)))
     a, b = paragraph_digests(F.col("a")), paragraph_digests(F.col("b"))
     both = spark.createDataFrame(pairs, "i int, a string, b string").select(a.alias("a"), b.alias("b"))
-    for row in both.select("a", "b", differing_digests(F.col("a"), F.col("b")).alias("found")).collect():
-        assert sorted(row.found) == sorted(set(row.a) ^ set(row.b))
+    both = both.withColumn("x", sketches(F.col("a"))).withColumn("y", sketches(F.col("b")))
+    for row in both.select("a", "b", digests_of(F.col("x")).alias("found"), differences(F.col("x"), F.col("y")).alias("n")).collect():
+        assert sorted(row.found) == sorted(row.a) and row.n == len(set(row.a) ^ set(row.b))
 
 
 # Made up for the test.
@@ -31,9 +33,17 @@ TEXTS = [None, "", "a", "One. Two\nthree", "é́ ünï. " * 40, "x" * 5000, "Sam
 ]
 
 
-@pytest.mark.parametrize("ids", ["plain", "sparse"])
+def test_ranges_follow_the_rows_not_the_numbers(spark):
+    ids = [-(2**63), 2**63 - 1, 10**15, None, *range(3000)]
+    ranges = id_ranges(spark.createDataFrame([(i,) for i in ids], "id long"), 100).collect()
+    ranges.sort(key=lambda r: (r.id is not None, r.id))
+    assert [r.bucket for r in ranges] == sorted(r.bucket for r in ranges) and ranges[0].bucket == -1
+    assert max(Counter(r.bucket for r in ranges).values()) < 300
+
+
+@pytest.mark.parametrize("ids", ["plain", "sparse", "far"])
 def test_edits_of_the_next_document(spark, ids):
-    number = (lambda i: i) if ids == "plain" else (lambda i: i**3 - 500)
+    number = {"plain": lambda i: i, "sparse": lambda i: i**3 - 500, "far": lambda i: {0: -(2**63), 37: 2**63 - 1}.get(i, i)}[ids]
     rows = [(number(i), t, 1, "x") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bucket int, id string").repartition(4)
     got = {r.doc_id: r for r in fingerprint_edits(docs).collect()}
