@@ -34,6 +34,7 @@ GROUP_DIGESTS = 12
 THIRDS = (15, 61, 1021)
 # Documents that stand together in one window when looking for the next one.
 BUCKET_ROWS = 2000
+# Ranges at most, and so rows of the table that is broadcast to find their ends.
 MOST_RANGES = 20_000
 
 
@@ -205,7 +206,7 @@ def with_next_text(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame
     copies = firsts.select(
         F.col("bucket").alias("of"), "first_id", F.coalesce(F.lead("bucket").over(upward), F.min("bucket").over(Window.partitionBy())).alias("to")
     )
-    copied = rows.join(copies, (F.col("bucket") == F.col("of")) & F.col("id").eqNullSafe(F.col("first_id"))).select("id", "text", F.col("to").alias("bucket"))
+    copied = rows.join(F.broadcast(copies), (F.col("bucket") == F.col("of")) & F.col("id").eqNullSafe(F.col("first_id"))).select("id", "text", F.col("to").alias("bucket"))
     both = rows.withColumn("copy", F.lit(False)).unionByName(copied.withColumn("copy", F.lit(True)))
     # Only texts are shuffled; they are sketched where the windows need them.
     both = both.repartition("bucket").withColumn("digests", paragraph_digests(F.col("text"))).withColumn("sketches", sketches(F.col("digests")))
