@@ -158,8 +158,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, with
     ``kept_sha256`` and, if asked for, the remaining bytes as ``kept``. Null
     texts count as empty. Repeated rows (equal id and text) are one document and
     all get its result; texts that share an id are ordered by a hash; null ids
-    come last. Other columns of ``docs`` are ignored.
+    come last. Other columns of ``docs`` are ignored. ``length`` may exceed
+    ``gram`` by at most 255; other values raise ``ValueError``.
     """
+    if not 0 <= length - gram <= 255:  # distances are stored in 8 bits
+        raise ValueError(f"length must be from {gram} to {gram + 255} for a gram of {gram} bytes, not {length}")
     text = F.coalesce("text", F.lit(""))
     last_id = F.lit(2**63 - 1)
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), last_id).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))

@@ -77,3 +77,10 @@ def test_odd_tables(spark):
     got = remove_repeats(spark.createDataFrame([(*r, "", 0) for r in rows], SCHEMA)).collect()
     assert sorted((r.doc_id or 9, r.n_removed > 0) for r in got) == [(1, False)] * 3 + [(2, True), (9, False), (9, True)]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_lengths_that_cannot_be_stored_are_refused(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for length in (31, 288):
+        with pytest.raises(ValueError, match="from 32 to 287"):
+            remove_repeats(docs, length=length)
