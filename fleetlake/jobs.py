@@ -108,9 +108,12 @@ def _full_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_history_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily report over the store, the backfilled older events and the
-    clean events of the topic, written as one sorted CSV."""
-    built = report.daily_p95_report(_full_history(spark, folder))
-    return report.write_report(built, work_dir(spark, "full_history_report"))
+    clean events of the topic, written as one sorted CSV. The report reads its
+    events several times, so the columns it needs are decoded once and stored."""
+    root = work_dir(spark, "full_history_report")
+    needed = _full_history(spark, folder).select("event_id", "device_type", "event_time", "event_duration")
+    needed.where("event_duration > 0").write.parquet(f"{root}/events")
+    return report.write_report(report.daily_p95_report(spark.read.parquet(f"{root}/events")), f"{root}/report")
 
 
 # Event store views -------------------------------------------------------------

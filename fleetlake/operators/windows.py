@@ -11,12 +11,6 @@ def tumbling_window(time_col: str = "event_time", size: str = "1 minute") -> Col
     return F.window(time_col, size)
 
 
-def sliding_window(time_col: str, length: str, slide: str) -> Column:
-    """Overlapping windows of ``length`` starting every ``slide``; an event
-    belongs to every window containing it."""
-    return F.window(time_col, length, slide)
-
-
 def window_average(
     events: DataFrame,
     window: Column,
@@ -34,6 +28,29 @@ def window_average(
     return events.groupBy(window.alias("window"), *keys).agg(F.avg(metric).alias("avg_value"), *extra)
 
 
+def sliding_average(
+    events: DataFrame,
+    length: str,
+    slide: str,
+    keys: tuple[str, ...] = ("device_type",),
+    metric: str = "value",
+    time_col: str = "event_time",
+) -> DataFrame:
+    """Mean of ``metric`` and ``events`` (rows) per overlapping window of
+    ``length`` that starts every ``slide``, which must divide it.
+
+    Events are summed up once per slide. A window adds up its slides' sums, so
+    events are not copied into every window that holds them. Nulls, NaN and null
+    keys count as in ``window_average``. For batch tables.
+    """
+    slides = events.groupBy(F.window(time_col, slide)["start"].alias("slide_start"), *keys).agg(
+        F.sum(metric).alias("total"), F.count(metric).alias("values"), F.count(F.lit(1)).alias("events")
+    )
+    return slides.groupBy(F.window("slide_start", length, slide).alias("window"), *keys).agg(
+        F.try_divide(F.sum("total"), F.sum("values")).alias("avg_value"), F.sum("events").alias("events")
+    )
+
+
 def stream_watermark(events: DataFrame, time_col: str = "event_time", delay: str = "2 minutes") -> DataFrame:
     """Declare how late rows may arrive: the watermark trails the newest
     event time by ``delay``; windows are final once it passes their end."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.timeparse import seconds_between
 from fleetlake.operators.grouping import with_previous_time
-from fleetlake.operators.windows import sliding_window, tumbling_window, window_average
+from fleetlake.operators.windows import sliding_average, tumbling_window, window_average
 from fleetlake.sources.files import dataset_schema, preview_rows
 
 MINUTE_AVERAGES_BATCH_SQL = """
@@ -56,8 +56,7 @@ def sliding_window_averages(events: DataFrame, length_minutes: int = 10, slide_m
     every ``slide_minutes``, with rows per window."""
     if slide_minutes <= 0 or length_minutes % slide_minutes:
         raise ValueError("slide_minutes must divide length_minutes")
-    w = sliding_window("event_time", f"{length_minutes} minutes", f"{slide_minutes} minutes")
-    return window_average(events, w, counts=True).drop("values")
+    return sliding_average(events, f"{length_minutes} minutes", f"{slide_minutes} minutes")
 
 
 MINUTE_SERIES_GAPS_SQL = """

@@ -7,11 +7,11 @@ and exact distinct id count per group, drops groups below the volume gate,
 removes rows beyond ``sigmas`` deviations of their group mean, and reports
 the 95th percentile of what remains, sorted by day then type.
 
-Plan shape: the statistics are one partial aggregation over the events; the
-gate shrinks them before they are stored and measured; they are broadcast to
-the events (never shuffling the events by a hot type); the percentile sketch
-and the distinct count of retained ids are two more partial aggregations,
-joined on the small group key at the end.
+Plan shape: the statistics are one partial aggregation over the events, without
+ids; groups with too few rows go before they are stored and measured; they are
+broadcast to the events (never shuffling the events by a hot type). The
+percentile sketch is a second partial aggregation. A third one goes over distinct
+ids, once for both the volume and the ids that are left after trimming.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from fleetlake.functions.text import canonical_type
 from fleetlake.operators.cleaning import ensure_event_time, filter_positive_duration
 from fleetlake.operators.joins import join_small, sized_for_broadcast
 from fleetlake.operators.ranking import DEFAULT_ACCURACY, approx_percentiles, nearest_rank
+from fleetlake.operators.repeated_trimming import trim_repeatedly
 from fleetlake.operators.trimming import group_stats, retained, z_score
 from fleetlake.schema import REPORT_COLUMNS
 from fleetlake.session import cut_lineage, use_utc
@@ -170,7 +171,11 @@ def trimmed_percentile_report(
     """
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    stored, kept, fits = _trimmed(rows, keys, sigmas, min_events, volume_name)
+    # A group has at least as many rows as ids, so most small ones go here.
+    stats = group_stats(rows, keys, id_col=None).where(F.col("rows") >= min_events)
+    stored, fits = sized_for_broadcast(stats)
+    marked = join_small(rows, stored, keys, sized=fits).withColumn("kept", retained("event_duration", sigmas))
+    kept = marked.where("kept")
     if exact:
         pct = nearest_rank(kept, keys, "event_duration", [p], groups_fit_broadcast=fits).select(
             *keys, F.col("value").alias("p95_event_duration")
@@ -179,8 +184,14 @@ def trimmed_percentile_report(
         pct = kept.groupBy(*keys).agg(
             approx_percentiles(F.col("event_duration"), [p], accuracy)[0].alias("p95_event_duration")
         )
-    after = kept.groupBy(*keys).agg(F.count_distinct("event_id").alias("events_after_filter"))
-    return stored.select(*keys, volume_name).join(pct, keys).join(after, keys)
+    ids = marked.groupBy(*keys, "event_id").agg(F.bool_or("kept").alias("kept"))
+    volumes = ids.groupBy(*keys).agg(
+        F.count("event_id").alias(volume_name),
+        F.count_if(F.col("kept") & F.col("event_id").isNotNull()).alias("events_after_filter"),
+    )
+    return volumes.where(F.col(volume_name) >= min_events).join(pct, keys).select(
+        *keys, volume_name, "p95_event_duration", "events_after_filter"
+    )
 
 
 def _day_report(rows: DataFrame, **kw) -> DataFrame:
@@ -337,106 +348,19 @@ def report_exclusions(events: DataFrame, sigmas: float = 3.0, min_events: int =
     )
 
 
-def _passes(preds: str, sigmas: float) -> F.Column:
-    """A row passes every trimming round recorded in ``preds``."""
-    return F.forall(
-        preds, lambda b: F.abs(F.col("event_duration") - b["m"]) <= F.lit(sigmas) * b["s"]
-    )
-
-
 def iterative_sigma_trim(
     events: DataFrame, sigmas: float = 3.0, min_events: int = 500, p: float = 0.95
 ) -> DataFrame:
     """Trim each (type, day) group repeatedly until a round removes nothing.
 
-    Each round computes mean and sample deviation over the remaining rows
-    and keeps those within ``sigmas`` deviations (all rows when the
-    deviation is zero or the durations are equal). A group stops when a
-    round removes nothing, when fewer than two rows remain, or at once if it
-    holds a NaN. Only groups with ``min_events`` distinct ids are trimmed.
-
-    The remaining rows of a group are exactly the rows that pass every
-    earlier round's test, so the state carried between rounds is a small
-    per-group list of (mean, deviation) pairs; each round is one partial
-    aggregation over the rows of the groups still trimming (the state is
-    broadcast), and round k both learns whether round k-1 removed rows and
-    computes the statistics for round k. No large table is rewritten.
+    Only groups with ``min_events`` distinct ids are trimmed. Per group: the
+    rounds that removed rows, the rows left and their nearest-rank percentile.
     """
     rows = report_input(events).where(F.col("device_type").isNotNull())
-    gate = group_stats(rows, DAY_KEYS).where(F.col("events_per_day") >= min_events)
-    pred_type = "array<struct<m:double,s:double>>"
-
-    def advance(live: DataFrame, stats: DataFrame) -> DataFrame:
-        """State after one round, from the statistics of the rows that
-        passed every earlier round."""
-        nxt = live.join(stats, DAY_KEYS, "left").withColumn("n", F.coalesce("n", F.lit(0)))
-        k = F.size("preds")
-        # Did the previous round (the last predicate) remove rows?
-        removed = (k > 0) & (F.col("n") < F.col("prev_n"))
-        first_stop = (k == 0) & ((F.col("n") < 2) | F.col("has_nan"))
-        nothing_removed = (k > 0) & ~removed
-        too_few = removed & (F.col("n") < 2)
-        flat = (F.col("s") == 0) | (F.col("lo") == F.col("hi"))
-        stop = first_stop | nothing_removed | too_few | flat
-        return nxt.select(
-            *DAY_KEYS,
-            F.when(stop, F.col("preds"))
-            .otherwise(F.concat("preds", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))))
-            .alias("preds"),
-            F.col("n").alias("prev_n"),
-            (F.col("rounds") + removed.cast("int")).alias("rounds"),
-            (~stop).alias("active"),
-            F.when(stop, F.col("n")).alias("remaining"),
-        )
-
-    # The gate's statistics are the first round's: they cover all rows.
-    start = gate.select(
-        *DAY_KEYS,
-        F.array().cast(pred_type).alias("preds"),
-        F.lit(None).cast("long").alias("prev_n"),
-        F.lit(0).alias("rounds"),
-    )
-    first = gate.select(
-        *DAY_KEYS,
-        F.col("rows").alias("n"),
-        F.col("mean_duration").alias("m"),
-        F.col("std_duration").alias("s"),
-        F.col("min_duration").alias("lo"),
-        F.col("max_duration").alias("hi"),
-        "has_nan",
-    )
-    state = cut_lineage(advance(start, first))
-    narrow = rows.select(*DAY_KEYS, "event_duration")
-    # The state never has more rows than the gated groups, so it is measured once.
-    fits = state.count() <= 2_000_000
-    finished: list[DataFrame] = []
-    while True:
-        live = state.where("active")
-        finished.append(state.where("NOT active"))
-        if live.isEmpty():
-            break
-        cur = join_small(narrow, live, DAY_KEYS, sized=fits).where(_passes("preds", sigmas))
-        stats = cur.groupBy(*DAY_KEYS).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("event_duration").alias("m"),
-            F.stddev_samp("event_duration").alias("s"),
-            F.min("event_duration").alias("lo"),
-            F.max("event_duration").alias("hi"),
-            F.bool_or(F.isnan("event_duration")).alias("has_nan"),
-        )
-        state = cut_lineage(advance(live.select(*DAY_KEYS, "preds", "prev_n", "rounds"), stats))
-    ended = finished[0]
-    for part in finished[1:]:
-        ended = ended.unionByName(part)
-    ended = cut_lineage(ended)
-    remaining_rows = join_small(narrow, ended.select(*DAY_KEYS, "preds"), DAY_KEYS, sized=fits).where(
-        _passes("preds", sigmas)
-    )
-    pct = nearest_rank(remaining_rows, DAY_KEYS, "event_duration", [p], groups_fit_broadcast=fits).select(
-        *DAY_KEYS, F.col("value").alias("p95_event_duration")
-    )
-    return ended.join(pct, DAY_KEYS, "left").select(
-        "event_date", "device_type", F.col("rounds").cast("int"), "remaining", "p95_event_duration"
+    gated = group_stats(rows, DAY_KEYS).where(F.col("events_per_day") >= min_events)
+    trimmed = trim_repeatedly(rows, gated, DAY_KEYS, sigmas=sigmas, p=p)
+    return trimmed.select(
+        "event_date", "device_type", "rounds", "remaining", F.col("percentile").alias("p95_event_duration")
     )
 
 
