@@ -11,7 +11,8 @@ credential chain applies.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,17 +78,24 @@ def store_uri(cfg: StoreConfig, folder: str, scheme: str = "s3a") -> str:
 
 def _missing(err: Exception) -> bool:
     text = str(err)
-    return "S3AFileSystem" in text or 'No FileSystem for scheme "s3a"' in text or "UnsupportedFileSystem" in text
+    return "hadoop.fs.s3a.S3A" in text or 'No FileSystem for scheme "s3a"' in text or "UnsupportedFileSystem" in text
 
 
-def copy_through_store(spark: SparkSession, df: DataFrame, uri: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``uri`` (replacing it) and read it back."""
+@contextmanager
+def connector_needed(uri: str) -> Iterator[None]:
+    """Say what is missing if the file system of ``uri`` can't be loaded."""
     try:
-        df.write.mode("overwrite").parquet(uri)
-        return spark.read.schema(df.schema).parquet(uri)
+        yield
     except Exception as err:
         if _missing(err):
             raise MissingConnectorError(
                 f"{uri.split(':')[0]}:// needs {CONNECTOR} (matching Hadoop) on the classpath"
             ) from err
         raise
+
+
+def copy_through_store(spark: SparkSession, df: DataFrame, uri: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``uri`` (replacing it) and read it back."""
+    with connector_needed(uri):
+        df.write.mode("overwrite").parquet(uri)
+        return spark.read.schema(df.schema).parquet(uri)
