@@ -7,6 +7,8 @@ Commands:
 - ``report``  — build the daily trimmed p95 report from the event store and
   write it as one CSV (prints its schema and first 50 rows);
 - ``inspect`` — print the schema and 20 rows of a stored dataset;
+- ``repair``  — correct the stored minute averages from the event store, so that
+  late events count in them;
 - ``publish`` — send the stored events to a topic as JSON payloads;
 - ``republish`` — send the clean events of one topic to another, until stopped.
 
@@ -25,6 +27,7 @@ from fleetlake.plans.minutes import inspect_minute_averages
 from fleetlake.plans.report import run_daily_report
 from fleetlake.session import use_utc
 from fleetlake.sources import kafka, object_store
+from fleetlake.sources.averages import correct_averages
 from fleetlake.sources.event_store import read_store
 from fleetlake.streaming.ingest import IngestPaths, run_ingest
 from fleetlake.streaming.topics import event_payloads, start_republish
@@ -53,6 +56,10 @@ def _arguments(argv: list[str] | None, bucket: str | None) -> argparse.Namespace
     folder(ins, "--path", "stream_output", "stored dataset")
     ins.add_argument("--rows", type=int, default=20)
 
+    fix = sub.add_parser("repair", help="correct the stored minute averages")
+    folder(fix, "--averages", "stream_output", "stored minute averages")
+    folder(fix, "--events", "raw_events", "event store")
+
     pub = sub.add_parser("publish", help="stored events to a topic")
     folder(pub, "--events", "raw_events", "event store")
     rpb = sub.add_parser("republish", help="clean events of a topic to another")
@@ -80,6 +87,8 @@ def main(argv: list[str] | None = None) -> None:
         run_daily_report(spark, args.events, args.out, min_events=args.min_events, p=args.p, sigmas=args.sigmas)
     elif args.command == "inspect":
         inspect_minute_averages(read_store(spark, args.path), preview=args.rows)
+    elif args.command == "repair":
+        correct_averages(args.averages, read_store(spark, args.events))
     elif args.command == "publish":
         kafka.publish(event_payloads(read_store(spark, args.events)), args.servers, args.topic)
     else:

@@ -291,14 +291,6 @@ def inspect_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
     return minutes.inspect_minute_averages(_read(spark, folder, T.MINUTE_AVERAGES))
 
 
-def repair_minute_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored averages, corrected from the event store and written anew."""
-    path = work_dir(spark, "repaired_averages")
-    averages = _read(spark, folder, T.MINUTE_AVERAGES)
-    minutes.repair_minute_averages(averages, _read(spark, folder, T.EVENT_STORE)).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # Device registry ------------------------------------------------------------------
 
 
