@@ -36,6 +36,20 @@ def _starts_words_at_blanks(rules: dict | None) -> bool:
     return rules["type"] == "Split" and rules["behavior"] == "Removed" and rules["invert"]
 
 
+def _byte_lengths(tokenizer, rules: dict) -> np.ndarray | None:
+    """UTF-8 bytes that each id stands for, if the file's ids always spell out the
+    text: it is cut into bytes, and no text is changed before."""
+    if rules["normalizer"] is not None or rules["pre_tokenizer"]["type"] != "ByteLevel":
+        return None
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        lengths[number] = len(token)  # a character for each byte
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(added.content.encode())
+    return lengths
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer file at ``path``, without truncation,
     padding or added special tokens. Special strings inside a text become
@@ -46,8 +60,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
-            self.by_word = _starts_words_at_blanks(json.load(file)["pre_tokenizer"])
+            rules = json.load(file)
+        self.by_word = _starts_words_at_blanks(rules["pre_tokenizer"])
         self.tokenizer = Tokenizer.from_file(path)
+        self.byte_lengths = _byte_lengths(self.tokenizer, rules) if self.by_word else None
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
@@ -79,18 +95,27 @@ class TextEncoder:
             found = map(self.known.__getitem__, pieces)
         return b"".join(found)
 
+    def _word_ends(self, found, ids: np.ndarray, words: list[str]) -> np.ndarray:
+        """How many ids of ``found`` come before each word's end. Offsets take long
+        to read, so they are used only where the ids' bytes don't add up."""
+        if self.byte_lengths is not None:
+            ends = np.cumsum(np.fromiter((len(word.encode()) for word in words), np.int64, len(words)))
+            upto = np.cumsum(self.byte_lengths[ids])
+            if upto[-1] == ends[-1]:
+                return np.searchsorted(upto, ends) + 1
+        starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+        return np.searchsorted(starts, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
+
     def _learn(self, new: set[str]) -> None:
-        """Encode new words together, then cut the ids at the words' offsets."""
+        """Encode new words together, then cut the ids at the words' ends."""
         words = [piece for piece in new if piece[:1] in (" ", "\n") and not piece.isspace()]
         for piece in new.difference(words):
             self.known[piece] = np.array(self.encode_whole(piece).ids, ID_TYPE).tobytes()
         if words:
             found = self.encode_whole("".join(words))
-            ids = np.array(found.ids, ID_TYPE).tobytes()
-            starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-            ends = 4 * np.searchsorted(starts, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
-            start = 0
-            for piece, end in zip(words, ends.tolist()):
+            numbers = np.array(found.ids, ID_TYPE)
+            ids, start = numbers.tobytes(), 0
+            for piece, end in zip(words, (4 * self._word_ends(found, numbers, words)).tolist()):
                 self.known[piece] = ids[start:end]
                 start = end
 
