@@ -9,6 +9,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from fleetlake.operators import ranking
 from fleetlake.operators.grouping import top_k
 from fleetlake.operators.ranking import nearest_rank
 from fleetlake.plans.fleet import device_online_sessions, device_silence_gaps
@@ -20,6 +21,12 @@ def _brute_rank(values, p):
     return xs[k - 1]
 
 
+def test_both_ends_of_all_brackets_come_from_one_sketch(spark):
+    df = spark.createDataFrame([("a", 1.0)], "g string, v double")
+    plan = ranking._brackets(df, ["g"], "v", [0.5, 0.95], 100)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_percentile_approx(") == 1
+
+
 def test_nearest_rank_matches_sorting(spark):
     rnd = random.Random(7)
     rows = []
