@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 BLANK = "▁"
-WORD = re.compile("▁*[^▁\n]+|▁+|\n")
 # Parts of words that no piece reaches over: letters, signs, single digits.
 SIGNS = r"!-/:-@\[-`{-~\r\xa1-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2010-\u203a"
 PART = re.compile(f"▁*[^▁\n0-9{SIGNS}]+|▁*[{SIGNS}]+|▁*[0-9]|▁+|\n")
-# Words and pairs kept per Python worker (about 200 bytes each).
-KNOWN_WORDS = 800_000
-KNOWN_PAIRS = 1_000_000
+# Words, cut into such parts, and pairs kept per Python worker (about 250 bytes each).
+KNOWN_WORDS = 300_000
+KNOWN_PAIRS = 250_000
 # Ids that leave a task in one batch.
 BATCH_IDS = 1_000_000
 ID_TYPE = np.dtype("<i4")
@@ -104,7 +103,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.neighbours = Neighbours(rank, parts)
         self.known_words = known_words
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _last_merge(piece: str, rank: dict[str, float]) -> tuple[str, str] | None:
@@ -141,32 +140,25 @@ class PieceEncoder:
         ids.reverse()
         return np.array(ids, ID_TYPE).tobytes()
 
-    def _learn(self, word: str) -> bytes:
-        """Encode a new word, and remember it and its parts."""
-        parts = PART.findall(word)
-        for part in parts:
-            if part not in self.known:
-                self.known[part] = self._encode_part(part)
-        if len(parts) > 1:
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
-        return self.known[word]
-
     def id_bytes(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if not text:
             return b""
-        text = self.model.normalize(text)
-        if BLANK * 2 in text or "\0" in text:
-            words = WORD.findall(text)
-        else:
-            words = text.replace(BLANK, "\0" + BLANK).replace("\n", "\0\n\0").split("\0")
-        if len(self.known) > self.known_words:
-            self.known = {"": b""}
-        found = list(map(self.known.get, words))
+        parts = PART.findall(self.model.normalize(text))
+        found = list(map(self.known.get, parts))
         if None in found:
-            found = [self.known.get(word) or self._learn(word) if ids is None else ids for word, ids in zip(words, found)]
+            for at, part in enumerate(parts):
+                if found[at] is None:
+                    found[at] = self.known.get(part) or self._learn(part)
         return b"".join(found)
 
+    def _learn(self, part: str) -> bytes:
+        """Encode a new part and remember it. When too many are known, all are
+        forgotten, also in the middle of a text."""
+        if len(self.known) >= self.known_words:
+            self.known.clear()
+        return self.known.setdefault(part, self._encode_part(part))
+
 
 class PieceDecoder:
     """Texts from the ids of the SentencePiece model file at ``path``."""

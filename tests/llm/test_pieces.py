@@ -35,6 +35,13 @@ def test_ids_equal_the_library(model):
         assert np.frombuffer(encoder.id_bytes(text), ID_TYPE).tolist() == encoder.model.encode(text or ""), text
 
 
+def test_known_words_stay_few_within_a_long_text(model):
+    encoder = PieceEncoder(model, known_words=500)
+    text = " ".join(f"{a}{b}{c}, ({a}{c})" for a in "abcdefghijklmno" for b in "aeiouylrstmn" for c in "aeiouylrstmn")
+    assert np.frombuffer(encoder.id_bytes(text), ID_TYPE).tolist() == encoder.model.encode(text)
+    assert len(encoder.known) <= 500
+
+
 def test_any_ids_decode_as_the_library_does(model):
     decoder, rng = PieceDecoder(model), random.Random(6)
     some = [0, 1, 2, 259, 29871, 68, 231, 187, 176]
