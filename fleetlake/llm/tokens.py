@@ -5,8 +5,11 @@ word seen before needs no second encoding. ``TextEncoder`` keeps the ids of
 words it has met and asks the library only for new ones.
 
 Texts are cut in front of blanks that follow a word: there such tokenizers
-always begin a new word. Texts with other white space between words (such as
-no-break spaces) and tokenizers with other rules are encoded whole.
+always begin a new word. Most of them also cut between letters, signs and
+digits. Of texts in common alphabets the runs of these are kept instead: there
+are far fewer of them than of words with the signs around them. Texts with other
+white space between words (such as no-break spaces) and tokenizers with other
+rules are encoded whole.
 """
 
 from __future__ import annotations
@@ -14,11 +17,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 
 PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+# Latin, Greek and Cyrillic letters, and signs other than the apostrophe, which may
+# belong to the letters after it. None of them changes with its neighbours.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ"
+SIGNS = r"!-&(-/:-@\[-`{-~¡-©«¬®-±´¶-¸»¿×÷\u2010-\u2027€"
+RUN = re.compile(rf"[ \t\n\r]*(?:[{LETTERS}]+|[{SIGNS}]*'[{SIGNS}'{LETTERS}]*|[{SIGNS}]+|[0-9]+)|[ \t\n\r]+")
+LETTER_RUN = re.compile(f" ?[{LETTERS}]+")
+OTHER = re.compile(rf"[^ \t\n\r{LETTERS}{SIGNS}'0-9]")
 OTHER_SPACE = re.compile(r"[^\S \t\n\r]|[\x85᠎​﻿]")
 # Words kept per Python worker (about 200 bytes each).
 KNOWN_WORDS = 400_000
@@ -36,6 +47,28 @@ def _starts_words_at_blanks(rules: dict | None) -> bool:
     return rules["type"] == "Split" and rules["behavior"] == "Removed" and rules["invert"]
 
 
+class Spelling(dict):
+    """How a tokenizer writes each character of a word before it merges them."""
+
+    def __init__(self, tokenizer):
+        self.normalizer, self.cut = tokenizer.normalizer, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def words(self, text: str) -> list[str]:
+        return [word for word, _ in self.cut(self.normalizer.normalize_str(text) if self.normalizer else text)]
+
+    def __missing__(self, code: int) -> str:
+        return self.setdefault(code, "".join(self.words(chr(code))))
+
+    def keeps_runs(self) -> bool:
+        """Whether the file's rules cut after each match of ``RUN``, and take letters
+        one by one: tries every sign between letters and digits, and all letters."""
+        known = list(map(chr, range(0x20AD)))
+        text = "".join(f" Ab{sign}Cd1{sign}2Ef3{sign}" for sign in known if re.match(f"[{SIGNS}]", sign))
+        ends = {end for _, (_, end) in self.cut(text)}
+        letters = " " + "".join(letter for letter in known if re.match(f"[{LETTERS}]", letter))
+        return all(run.end() in ends for run in RUN.finditer(text)) and self.words(letters) == [letters.translate(self)]
+
+
 def _byte_lengths(tokenizer, rules: dict) -> np.ndarray | None:
     """UTF-8 bytes that each id stands for, if the file's ids always spell out the
     text: it is cut into bytes, and no text is changed before."""
@@ -64,6 +97,10 @@ class TextEncoder:
         self.by_word = _starts_words_at_blanks(rules["pre_tokenizer"])
         self.tokenizer = Tokenizer.from_file(path)
         self.byte_lengths = _byte_lengths(self.tokenizer, rules) if self.by_word else None
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.spelling, self.model = Spelling(self.tokenizer) if self.by_word else None, self.tokenizer.model
+        self.by_run = self.by_word and not any(token.normalized for token in added) and self.spelling.keeps_runs()
+        self.added = [token.content for token in added]
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
@@ -79,22 +116,37 @@ class TextEncoder:
             return b""
         if not self.by_word:
             return np.array(self.encode_whole(text).ids, ID_TYPE).tobytes()
-        if "  " in text or "\n " in text or " \n" in text or "\t" in text or "\r" in text:
+        by_run = self.by_run and not OTHER.search(text) and not any(token in text for token in self.added)
+        if by_run:
+            pieces = RUN.findall(text)
+        elif "  " in text or "\n " in text or " \n" in text or "\t" in text or "\r" in text:
             pieces = PIECE.findall(text)
         else:
             pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else PIECE.findall(text)
         found = list(map(self.known.get, pieces))
         if None in found:
             new = {piece for piece, ids in zip(pieces, found) if ids is None}
-            if OTHER_SPACE.search("".join(new)):
+            if not by_run and OTHER_SPACE.search("".join(new)):
                 return np.array(self.encode_whole(text).ids, ID_TYPE).tobytes()
             if len(self.known) > self.known_words:
                 self.known.clear()
-                new = set(pieces)
+            if by_run:
+                new = self._learn_letters(new)
             self._learn(new)
-            found = map(self.known.__getitem__, pieces)
+            found = [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
         return b"".join(found)
 
+    def _learn_letters(self, new: set[str]) -> set[str]:
+        """Encode runs of letters, which are words by themselves; returns the rest."""
+        rest = set()
+        for run in new:
+            if LETTER_RUN.fullmatch(run):
+                ids = [token.id for token in self.model.tokenize(run.translate(self.spelling))]
+                self.known[run] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.add(run)
+        return rest
+
     def _word_ends(self, found, ids: np.ndarray, words: list[str]) -> np.ndarray:
         """How many ids of ``found`` come before each word's end. Offsets take long
         to read, so they are used only where the ids' bytes don't add up."""

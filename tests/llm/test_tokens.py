@@ -36,6 +36,15 @@ def test_cached_words_equal_whole_texts(tokenizer):
         assert encoder.id_bytes(text) == whole(encoder, text).tobytes(), text
 
 
+def test_a_word_is_encoded_once_whatever_signs_surround_it(tokenizer):
+    encoder = TextEncoder(tokenizer)
+    encoder.id_bytes("an été, some words. Or more!")
+    text = "an. some, été! Or, words! some. words, été"
+    expected = whole(encoder, text).tobytes()
+    encoder.tokenizer = encoder.model = None
+    assert encoder.id_bytes(text) == expected
+
+
 @pytest.mark.parametrize("chunk, overlap", [(64, 8), (300, 2), (5000, 256)])
 def test_chunks_join_to_the_whole(tokenizer, chunk, overlap):
     encoder = TextEncoder(tokenizer)
