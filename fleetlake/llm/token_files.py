@@ -19,13 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from fleetlake.llm.tokens import ID_TYPE, text_encoder
+from fleetlake.llm.batch_tokens import batch_encoder
+from fleetlake.llm.tokens import ID_TYPE
 
 SEGMENT_TOKENS = 2_000_000
 BLOCK_TOKENS = 262_144
@@ -89,7 +91,7 @@ def decode_block(n: int, states: bytes, words: bytes, bits: int, shares: np.ndar
 def encode_segment(ids: np.ndarray, block_tokens: int = BLOCK_TOKENS, lanes: int = LANES) -> dict:
     """The table and the blocks of one segment's ids."""
     bits, symbols, shares = shares_of(ids)
-    at = np.searchsorted(symbols, ids)
+    at = pc.index_in(pa.array(ids), pa.array(symbols)).to_numpy()
     blocks = []
     for start in range(0, len(ids), block_tokens):
         part = ids[start : start + block_tokens]
@@ -121,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = batch_encoder(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -136,9 +138,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
 
         for batch in batches:
             id_type = batch.schema.field("doc_id").type
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.id_bytes(batch.column("text"))):
                 doc_ids.append(doc_id)
-                texts.append(encoder.id_bytes(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // ID_TYPE.itemsize
                 if size >= segment_tokens:
                     yield segment()

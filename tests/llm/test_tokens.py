@@ -6,8 +6,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fleetlake.llm.batch_tokens import JOINED_PIECES, BatchEncoder
 from fleetlake.llm.packing import Capacity, best_fit, pack
 from fleetlake.llm.token_counts import chunked_ids, count_tokens
 from fleetlake.llm.token_files import decode_segment, encode_segment, read_token_files, write_token_files
@@ -45,6 +47,37 @@ def test_a_word_is_encoded_once_whatever_signs_surround_it(tokenizer):
     assert encoder.id_bytes(text) == expected
 
 
+def test_batches_equal_whole_texts(tokenizer):
+    # Made up for the test: random strings of characters that words may end at.
+    parts = [*" \t\n\r'.-_#7aZéß×÷«ÿжñ中\u0301\xa0\u2003\x0b\x1f\0", "  ", "\n\n", "'s", "'ll", " the", "word", "<|endoftext|>", "😀"]
+    random = np.random.default_rng(3)
+    plain = [part for part in parts if not part[0].isspace() or part[0] in " \t\n\r"]
+    texts = TEXTS + ["".join(random.choice(chosen, random.integers(0, 30))) for chosen in [parts, plain] * 1500]
+    encoder = TextEncoder(tokenizer)
+    batches = BatchEncoder(encoder, known_bytes=20_000, batch_bytes=2000)
+    for column in [pa.array(texts), pa.array(texts)[7:900], pa.array([], pa.string()), pa.array([None, ""], pa.string())]:
+        for text, ids in zip(column.to_pylist(), batches.id_bytes(column), strict=True):
+            assert ids == whole(encoder, text).tobytes(), text
+
+
+def test_new_words_of_a_batch_are_encoded_together():
+    encoder = BatchEncoder(TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0])))
+    library, calls = encoder.merger, []
+
+    class Counted:
+        def encode_batch_fast(self, texts):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts)
+
+    encoder.merger = Counted()
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(3000)]
+    texts = pa.array([" ".join(["", *words]), " " + ", ".join(reversed(words))])
+    first = list(encoder.id_bytes(texts))
+    assert 0 < len(calls) <= len(words) // JOINED_PIECES + 1
+    calls.clear()
+    assert list(encoder.id_bytes(texts)) == first and not calls
+
+
 @pytest.mark.parametrize("chunk, overlap", [(64, 8), (300, 2), (5000, 256)])
 def test_chunks_join_to_the_whole(tokenizer, chunk, overlap):
     encoder = TextEncoder(tokenizer)
